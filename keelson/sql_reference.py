@@ -2,16 +2,19 @@
 
 Each statement reads the input tables as views named after them
 (``ais_pings``, ``ports``, ``weather_responses``, ``load_log``,
-``ais_csv_lines``) and states what a job returns in plain SQL.
+``ais_csv_lines``) and states what the job of the same name returns.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-_PACKAGE_DIR = Path(__file__).parent
+from keelson.operators import reference_sql as ops
 
 
 def reference_sql() -> dict[str, str]:
-    """Job name -> DuckDB SQL, one ``.sql`` file per job beside the code that implements it."""
-    return {p.stem: p.read_text() for p in sorted(_PACKAGE_DIR.rglob("*.sql"))}
+    """Job name -> DuckDB SQL for every job that has a reference statement."""
+    out = {}
+    for name in dir(ops):
+        value = getattr(ops, name)
+        if name.isupper() and isinstance(value, str) and not name.startswith("_") and not name.endswith("_CTE"):
+            out[name.lower()] = value
+    return out
