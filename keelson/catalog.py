@@ -418,3 +418,12 @@ def landing_day_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.landing_day_profile(
         spark, T.ais_csv_lines(spark, base_dir), T.load_log(spark, base_dir), "2024-01-15",
         new_work_dir(spark, "dayprofile"))
+
+
+def incremental_anomaly_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start from the flags over loaded pings, ingest pending landing days and upsert changed flags."""
+    from keelson.plans.incremental import incremental_anomaly_update as run
+    return run(
+        spark, T.ais_pings(spark, base_dir), T.ais_csv_lines(spark, base_dir), T.load_log(spark, base_dir),
+        T.ports(spark, base_dir), T.weather_responses(spark, base_dir), new_work_dir(spark, "incremental"),
+    )

@@ -40,31 +40,37 @@ def _as_flags(df: DataFrame, anomaly_type: str, context: list[str], end_ts: Colu
     )
 
 
-def flagged_events(
+def rule_flags(
     clean: DataFrame,
     prepared_ports: DataFrame,
     hourly_weather: DataFrame,
-    radius_km: float = FLAT_RADIUS_KM,
+    types: list[str] | None = None,
 ) -> DataFrame:
-    """One table of all flags from the five rules with default parameters.
-
-    ``near_port`` and ``port_name`` come from the flat-radius port test at
-    the event position; ``context`` is a JSON object of the rule's other
-    output columns (and the weather class for gaps).
-    """
-    gaps = annotate_gap_weather(dark_gaps(clean), hourly_weather)
-    parts = [
-        _as_flags(gaps, "dark_gap", ["gap_s", WIND, VISIBILITY, "weather_class"]),
-        _as_flags(loitering(clean, prepared_ports), "loitering", ["duration_s", "n_pings"]),
-        _as_flags(speed_inconsistency(clean), "speed_inconsistency",
-                  ["prev_ts", "prev_lat", "prev_lon", "distance_km", "elapsed_s"], end_ts=F.lit(None)),
-        _as_flags(identity_inconsistency(clean), "identity_inconsistency", ["n_names", "names"],
-                  end_ts=F.lit(None)),
-        _as_flags(port_passes(clean, prepared_ports), "port_pass", ["port_number", "port_name", "min_sog"]),
-    ]
+    """Flags of the chosen rules (default: all five) before port context is attached."""
+    types = ANOMALY_TYPES if types is None else types
+    parts = []
+    if "dark_gap" in types:
+        gaps = annotate_gap_weather(dark_gaps(clean), hourly_weather)
+        parts.append(_as_flags(gaps, "dark_gap", ["gap_s", WIND, VISIBILITY, "weather_class"]))
+    if "loitering" in types:
+        parts.append(_as_flags(loitering(clean, prepared_ports), "loitering", ["duration_s", "n_pings"]))
+    if "speed_inconsistency" in types:
+        parts.append(_as_flags(speed_inconsistency(clean), "speed_inconsistency",
+                               ["prev_ts", "prev_lat", "prev_lon", "distance_km", "elapsed_s"], end_ts=F.lit(None)))
+    if "identity_inconsistency" in types:
+        parts.append(_as_flags(identity_inconsistency(clean), "identity_inconsistency", ["n_names", "names"],
+                               end_ts=F.lit(None)))
+    if "port_pass" in types:
+        parts.append(_as_flags(port_passes(clean, prepared_ports), "port_pass",
+                               ["port_number", "port_name", "min_sog"]))
     flags = parts[0]
     for p in parts[1:]:
         flags = flags.unionByName(p)
+    return flags
+
+
+def locate_flags(flags: DataFrame, prepared_ports: DataFrame, radius_km: float = FLAT_RADIUS_KM) -> DataFrame:
+    """Attach ``near_port`` and ``port_name`` (flat-radius port test at the event position)."""
     located = nearest_port(flags, prepared_ports, F.lit(float(radius_km)))
     return located.select(
         "anomaly_type", "MMSI", "event_ts", "end_ts", "LAT", "LON", "VesselType",
@@ -74,6 +80,21 @@ def flagged_events(
     )
 
 
+def flagged_events(
+    clean: DataFrame,
+    prepared_ports: DataFrame,
+    hourly_weather: DataFrame,
+    radius_km: float = FLAT_RADIUS_KM,
+) -> DataFrame:
+    """One table of all flags from the five rules with default parameters.
+
+    ``near_port`` and ``port_name`` come from the flat-radius port test at
+    the event position; ``context`` is a JSON object of the rule's other
+    output columns (and the weather class for gaps).
+    """
+    return locate_flags(rule_flags(clean, prepared_ports, hourly_weather), prepared_ports, radius_km)
+
+
 def flag_map_points(flags: DataFrame) -> DataFrame:
     """Positions of flagged vessels for the map."""
     return flags.select("anomaly_type", "MMSI", "event_ts", "LAT", "LON", "VesselType", "near_port", "port_name")
@@ -159,6 +180,6 @@ def flagged_vessel_shares(clean: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "FLAG_COLUMNS", "flagged_events", "annotate_gap_weather", "flag_map_points", "flags_by_day",
+    "FLAG_COLUMNS", "flagged_events", "rule_flags", "locate_flags", "annotate_gap_weather", "flag_map_points", "flags_by_day",
     "flags_by_type", "filter_flags", "dashboard_fact", "vessel_anomaly_summary", "flagged_vessel_shares",
 ]
