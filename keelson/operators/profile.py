@@ -117,7 +117,7 @@ def null_rates(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.lit(name).alias("table_name"),
                 "column_name",
                 "n_null",
-                (F.lit(100.0) * F.col("n_null") / F.col("_rows")).alias("pct"),
+                F.try_divide(F.lit(100.0) * F.col("n_null"), F.col("_rows")).alias("pct"),
             )
         )
     out = parts[0]
@@ -265,7 +265,7 @@ def ais_profile_report(pings: DataFrame, day: Column | None = None) -> DataFrame
     null_d = F.lit(None).cast("double")
     items = [("shape", "rows", rows, null_d), ("shape", "columns", F.lit(len(cols)), null_d)]
     items += [("sentinel", n, F.col(f"_s{i}"), null_d) for i, (n, _) in enumerate(sentinel_predicates())]
-    items += [("nulls", c, F.col(f"_n{i}"), F.lit(100.0) * F.col(f"_n{i}") / rows) for i, c in enumerate(cols)]
+    items += [("nulls", c, F.col(f"_n{i}"), F.try_divide(F.lit(100.0) * F.col(f"_n{i}"), rows)) for i, c in enumerate(cols)]
     items += [("duplicates", "exact_duplicates", F.col("_dups"), null_d)]
     return (
         per_day.select("ais_date", _report_rows(items))
@@ -283,7 +283,7 @@ def port_profile_report(ports: DataFrame) -> DataFrame:
     null_d = F.lit(None).cast("double")
     rows = F.col("_rows")
     items = [("shape", "rows", rows, null_d), ("shape", "columns", F.lit(len(cols)), null_d)]
-    items += [("nulls", c, F.col(f"_n{i}"), F.lit(100.0) * F.col(f"_n{i}") / rows) for i, c in enumerate(cols)]
+    items += [("nulls", c, F.col(f"_n{i}"), F.try_divide(F.lit(100.0) * F.col(f"_n{i}"), rows)) for i, c in enumerate(cols)]
     head = wide.select(_report_rows(items)).where(
         (F.col("section") != F.lit("nulls")) | (F.col("n") > 0)
     )
