@@ -375,6 +375,11 @@ def dashboard_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
     return detection.dashboard_extracts(spark, _flags(spark, base_dir), new_work_dir(spark, "dashboard"))
 
 
+def flag_false_positive_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Presumed false-positive share of each rule that the port-context test removes."""
+    return FL.flag_false_positive_rates(_clean(spark, base_dir), _ports(spark, base_dir), _hourly(spark, base_dir))
+
+
 def vessel_anomaly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vessel: flags of each type, total, first and last event."""
     return FL.vessel_anomaly_summary(_flags(spark, base_dir))

@@ -183,3 +183,46 @@ __all__ = [
     "FLAG_COLUMNS", "flagged_events", "rule_flags", "locate_flags", "annotate_gap_weather", "flag_map_points", "flags_by_day",
     "flags_by_type", "filter_flags", "dashboard_fact", "vessel_anomaly_summary", "flagged_vessel_shares",
 ]
+
+
+def flag_false_positive_rates(clean: DataFrame, prepared_ports: DataFrame, hourly_weather: DataFrame) -> DataFrame:
+    """Estimated false-positive rate of each rule, with and without port context.
+
+    There are no labelled flags, so a flag that the port-context test
+    removes is counted as a presumed false positive.  Without context every
+    rule's flags count (loitering runs ignoring ports); with context,
+    loitering uses its port test and other flags near a port are dropped,
+    except port passes, which are defined by their port and all stay.
+    ``est_fp_rate`` is the share removed, null when the rule raised nothing.
+    """
+    others = [t for t in ANOMALY_TYPES if t != "loitering"]
+    located = locate_flags(rule_flags(clean, prepared_ports, hourly_weather, others), prepared_ports)
+    loose = loitering(clean, prepared_ports, use_ports=False).select(F.lit("loitering").alias("anomaly_type"))
+    strict = loitering(clean, prepared_ports).select(F.lit("loitering").alias("anomaly_type"))
+    stacked = (
+        located.select(
+            "anomaly_type", F.lit(True).alias("without"),
+            ((F.col("anomaly_type") == F.lit("port_pass")) | ~F.col("near_port")).alias("with_ctx"),
+        )
+        .unionByName(loose.select("anomaly_type", F.lit(True).alias("without"), F.lit(False).alias("with_ctx")))
+        .unionByName(strict.select("anomaly_type", F.lit(False).alias("without"), F.lit(True).alias("with_ctx")))
+    )
+    wide = stacked.agg(*[
+        F.count_if((F.col("anomaly_type") == t) & F.col(v)).alias(f"_{v}{i}")
+        for i, t in enumerate(ANOMALY_TYPES) for v in ("without", "with_ctx")
+    ])
+    rows = F.array(*[
+        F.struct(
+            F.lit(t).alias("anomaly_type"),
+            F.col(f"_without{i}").cast("bigint").alias("n_without_port_context"),
+            F.col(f"_with_ctx{i}").cast("bigint").alias("n_with_port_context"),
+        )
+        for i, t in enumerate(ANOMALY_TYPES)
+    ])
+    out = wide.select(F.inline(rows))
+    removed = F.col("n_without_port_context") - F.col("n_with_port_context")
+    return out.select(
+        "anomaly_type", "n_without_port_context", "n_with_port_context",
+        removed.alias("n_presumed_false_positive"),
+        F.try_divide(removed.cast("double"), F.col("n_without_port_context").cast("double")).alias("est_fp_rate"),
+    )
