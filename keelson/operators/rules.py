@@ -14,6 +14,7 @@ from keelson.functions.geo import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE, cell_in
 from keelson.functions.timekeys import seconds_between
 from keelson.operators.ports import FLAT_RADIUS_KM, nearest_port
 from keelson.operators.tracks import DEFAULT_BUCKET_S, step_s, step_to_next_s, with_neighbours, with_run_start
+from keelson.session import materialize
 
 # Rule defaults.  None is tuned on real traffic; all stay parameters.
 GAP_S = 3600            # a silence longer than this is a gap
@@ -127,7 +128,8 @@ def _loiter_runs(
     if use_ports:
         slow = slow & F.col("near").isNull()
     pings = pings.select("MMSI", "BaseDateTime", "LAT", "LON", "VesselType", slow.alias("slow"))
-    t = with_neighbours(pings, ["slow"], bucket_s=bucket_s)
+    # Checkpointed: the run scan reads the neighbours twice (window and per-bucket carry).
+    t = materialize(with_neighbours(pings, ["slow"], bucket_s=bucket_s))
     starts = F.col("slow") & (
         F.col("prev").isNull() | ~F.col("prev.slow") | (step_s() > F.lit(gap_s))
     )
@@ -200,8 +202,8 @@ def port_visits(
     ends = in_port & ~F.coalesce(same_as_next, F.lit(False))
     before_ok = F.col("prev").isNotNull() & (step_s() <= F.lit(gap_s))
     after_ok = F.col("next").isNotNull() & (step_to_next_s() <= F.lit(gap_s))
-    t = t.withColumn("_start", starts).withColumn("_end", ends).withColumn(
-        "_before", F.when(starts, before_ok)).withColumn("_after", F.when(ends, after_ok))
+    t = materialize(t.withColumn("_start", starts).withColumn("_end", ends).withColumn(
+        "_before", F.when(starts, before_ok)).withColumn("_after", F.when(ends, after_ok)))
     t = with_run_start(t.drop("prev", "next"), F.col("_start"), bucket_s=bucket_s).where(in_port)
     visits = t.groupBy("MMSI", "run_start").agg(
         F.min(F.struct("BaseDateTime", "LAT", "LON", "VesselType")).alias("first"),

@@ -46,22 +46,15 @@ def with_neighbours(
 
     Each is a struct of the track-order columns (BaseDateTime, LAT, LON) and
     ``payload``, null at the ends of the track.  Track order must be total
-    (true for clean pings, whose key is unique).
+    (true for clean pings, whose key is unique).  The input is shuffled once,
+    on (vessel, bucket); each bucket's first and last ping come from a
+    map-side partial aggregate of the input, so only one small row per
+    (vessel, bucket) and task crosses the network for the edge table.
     """
     fields = TRACK_ORDER + [c for c in payload if c not in TRACK_ORDER]
-    d = _bucketed(df, bucket_s).withColumn("_trk_rec", F.struct(*[F.col(c) for c in fields]))
-    w = Window.partitionBy(key, _BKT).orderBy(*TRACK_ORDER)
-    d = d.withColumn("_trk_prev_in", F.lag("_trk_rec").over(w)).withColumn(
-        "_trk_next_in", F.lead("_trk_rec").over(w)
-    )
-    edges = (
-        d.where(F.col("_trk_prev_in").isNull() | F.col("_trk_next_in").isNull())
-        .groupBy(key, _BKT)
-        .agg(
-            F.max(F.when(F.col("_trk_prev_in").isNull(), F.col("_trk_rec"))).alias("_trk_first"),
-            F.max(F.when(F.col("_trk_next_in").isNull(), F.col("_trk_rec"))).alias("_trk_last"),
-        )
-    )
+    base = _bucketed(df, bucket_s).withColumn("_trk_rec", F.struct(*[F.col(c) for c in fields]))
+    edges = base.groupBy(key, _BKT).agg(
+        F.min("_trk_rec").alias("_trk_first"), F.max("_trk_rec").alias("_trk_last"))
     wb = Window.partitionBy(key).orderBy(_BKT)
     edges = edges.select(
         key,
@@ -69,6 +62,9 @@ def with_neighbours(
         F.lag("_trk_last").over(wb).alias("_trk_prev_edge"),
         F.lead("_trk_first").over(wb).alias("_trk_next_edge"),
     )
+    w = Window.partitionBy(key, _BKT).orderBy(*TRACK_ORDER)
+    d = base.withColumn("_trk_prev_in", F.lag("_trk_rec").over(w)).withColumn(
+        "_trk_next_in", F.lead("_trk_rec").over(w))
     out = d.join(edges, [key, _BKT], "left")
     return out.withColumn(prev_name, F.coalesce("_trk_prev_in", "_trk_prev_edge")).withColumn(
         next_name, F.coalesce("_trk_next_in", "_trk_next_edge")
@@ -91,10 +87,10 @@ def with_run_start(
     ``max`` over the per-bucket latest start.
     """
     start_key = F.struct(*[F.col(c) for c in TRACK_ORDER])
-    d = _bucketed(df, bucket_s).withColumn("_trk_start", F.when(is_start, start_key))
+    base = _bucketed(df, bucket_s).withColumn("_trk_start", F.when(is_start, start_key))
+    per_bucket = base.groupBy(key, _BKT).agg(F.max("_trk_start").alias("_trk_bucket_start"))
     w = Window.partitionBy(key, _BKT).orderBy(*TRACK_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_trk_run_in", F.max("_trk_start").over(w))
-    per_bucket = d.groupBy(key, _BKT).agg(F.max("_trk_start").alias("_trk_bucket_start"))
+    d = base.withColumn("_trk_run_in", F.max("_trk_start").over(w))
     wb = Window.partitionBy(key).orderBy(_BKT).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select(key, _BKT, F.max("_trk_bucket_start").over(wb).alias("_trk_carry"))
     out = d.join(carry, [key, _BKT], "left")
