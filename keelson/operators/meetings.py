@@ -19,8 +19,10 @@ from keelson.functions.timekeys import seconds_between, time_bucket
 from keelson.operators.ports import point_cell
 from keelson.operators.rules import STS_MAX_KM, STS_MIN_OVERLAP_S
 
-# Grid and time resolution of the candidate search.
-MEETING_CELL_DEG = 0.05
+# Grid and time resolution of the candidate search.  A cell about as wide as
+# the meeting distance keeps candidates to runs within roughly twice that
+# distance, so a busy anchorage does not compare every run in a wide cell.
+MEETING_CELL_DEG = 0.005
 MEETING_BUCKET_S = 6 * 3600
 
 

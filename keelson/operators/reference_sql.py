@@ -412,3 +412,15 @@ UNION ALL SELECT 'key_duplicate', n, false FROM k
 """
 
 PREPARE_PORTS = f"WITH {PORTS_CTE.strip()} SELECT * FROM prepared"
+
+SHIP_TO_SHIP = f"""
+WITH runs AS ({LOITERING}),
+pairs AS (
+  SELECT a.MMSI AS mmsi_a, a.event_ts AS start_a, b.MMSI AS mmsi_b, b.event_ts AS start_b,
+         greatest(a.event_ts, b.event_ts) AS overlap_start, least(a.end_ts, b.end_ts) AS overlap_end,
+         {_hav('a.LAT', 'a.LON', 'b.LAT', 'b.LON')} AS distance_km
+  FROM runs a JOIN runs b ON a.MMSI < b.MMSI)
+SELECT mmsi_a, start_a, mmsi_b, start_b, overlap_start, overlap_end,
+       date_diff('second', overlap_start, overlap_end) AS overlap_s, distance_km
+FROM pairs WHERE distance_km <= 0.5 AND date_diff('second', overlap_start, overlap_end) >= 1800
+"""

@@ -29,16 +29,24 @@ _BODY_SCHEMA = "struct<hourly: map<string, array<string>>, hourly_units: map<str
 
 
 def parsed(responses: DataFrame) -> DataFrame:
-    """Add ``times``, ``values`` (empty arrays when missing), ``has_values`` and ``unit``."""
-    j = F.from_json(F.col("body"), _BODY_SCHEMA)
-    hourly = j["hourly"]
+    """Add ``times``, ``values`` (empty arrays when missing), ``has_values``, ``unit`` and ``reason``.
+
+    The body is parsed once per response.  The result passes through a
+    one-row generator so that filters on ``reason`` are applied to it rather
+    than being rewritten into repeated JSON parses below it.
+    """
+    j = responses.select("*", F.from_json(F.col("body"), _BODY_SCHEMA).alias("_j"))
+    hourly = F.col("_j.hourly")
     raw_values = F.try_element_at(hourly, F.col("variable"))
-    return responses.withColumns({
-        "times": F.coalesce(F.try_element_at(hourly, F.lit("time")), F.array().cast("array<string>")),
-        "values": F.coalesce(raw_values.cast("array<double>"), F.array().cast("array<double>")),
-        "has_values": raw_values.isNotNull(),
-        "unit": F.coalesce(F.try_element_at(j["hourly_units"], F.col("variable")), F.lit("not returned")),
-    })
+    fields = j.select(
+        *responses.columns,
+        F.coalesce(F.try_element_at(hourly, F.lit("time")), F.array().cast("array<string>")).alias("times"),
+        F.coalesce(raw_values.cast("array<double>"), F.array().cast("array<double>")).alias("values"),
+        raw_values.isNotNull().alias("has_values"),
+        F.coalesce(F.try_element_at(F.col("_j.hourly_units"), F.col("variable")), F.lit("not returned")).alias("unit"),
+    )
+    row = F.struct(*[F.col(c) for c in fields.columns], rejection_reason().alias("reason"))
+    return fields.select(F.inline(F.array(row)))
 
 
 def rejection_reason() -> Column:
@@ -60,11 +68,7 @@ def rejection_reason() -> Column:
 
 def check_weather_dates(responses: DataFrame) -> DataFrame:
     """Accept or reject each response by its own timestamps, status and variable."""
-    return parsed(responses).select(
-        "response_id",
-        rejection_reason().isNull().alias("accepted"),
-        rejection_reason().alias("reason"),
-    )
+    return parsed(responses).select("response_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
 def parse_weather(responses: DataFrame) -> DataFrame:
@@ -103,7 +107,7 @@ def accepted_responses(responses: DataFrame) -> DataFrame:
     Among repeats of one request the latest ``fetched_at`` wins, then the
     larger ``response_id``.
     """
-    p = parsed(responses).withColumn("reason", rejection_reason()).where(F.col("reason").isNull())
+    p = parsed(responses).where(F.col("reason").isNull())
     p = p.withColumn("cell_lat", cell_index(F.col("req_latitude"))).withColumn(
         "cell_lon", cell_index(F.col("req_longitude")))
     return p.groupBy("variable", "cell_lat", "cell_lon", "req_start_date", "req_end_date").agg(
@@ -122,9 +126,7 @@ def accepted_responses(responses: DataFrame) -> DataFrame:
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """Responses that fail a check, with the reason, for the quarantine table."""
-    return parsed(responses).withColumn("reason", rejection_reason()).where(
-        F.col("reason").isNotNull()
-    ).select("response_id", "source", "variable", "req_latitude", "req_longitude",
+    return parsed(responses).where(F.col("reason").isNotNull()).select("response_id", "source", "variable", "req_latitude", "req_longitude",
              "req_start_date", "req_end_date", "http_status", "fetched_at", "reason")
 
 
