@@ -424,3 +424,167 @@ SELECT mmsi_a, start_a, mmsi_b, start_b, overlap_start, overlap_end,
        date_diff('second', overlap_start, overlap_end) AS overlap_s, distance_km
 FROM pairs WHERE distance_km <= 0.5 AND date_diff('second', overlap_start, overlap_end) >= 1800
 """
+
+_SENTINELS = [("COG_360", "COG = 360.0"), ("SOG_102_3", "SOG = 102.3"), ("Heading_511", "Heading = 511.0"),
+              ("IMO_placeholder", "IMO = 'IMO0000000'")]
+
+AIS_PROFILE_REPORT = "WITH d AS (SELECT CAST(BaseDateTime AS DATE) AS ais_date, * FROM ais_pings),\n" + \
+    f"g AS (SELECT ais_date, count(*) AS c FROM d GROUP BY ais_date, {_COLS})\n" + \
+    "SELECT ais_date, 'shape' AS section, 'rows' AS item, count(*) AS n, CAST(NULL AS DOUBLE) AS pct FROM d GROUP BY ais_date\n" + \
+    "UNION ALL SELECT ais_date, 'shape', 'columns', 17, NULL FROM d GROUP BY ais_date\n" + \
+    "".join(f"UNION ALL SELECT ais_date, 'sentinel', '{n}', count(*) FILTER (WHERE {p}), NULL FROM d GROUP BY ais_date\n"
+            for n, p in _SENTINELS) + \
+    "".join(f"UNION ALL SELECT ais_date, 'nulls', '{c}', count(*) FILTER (WHERE \"{c}\" IS NULL), "
+            f"100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) FROM d GROUP BY ais_date "
+            f"HAVING count(*) FILTER (WHERE \"{c}\" IS NULL) > 0\n" for c in AIS_COLUMNS) + \
+    "UNION ALL SELECT ais_date, 'duplicates', 'exact_duplicates', sum(c - 1), NULL FROM g GROUP BY ais_date\n"
+
+_PORT_COLS = ["port_number", "region_name", "main_port_name", "alternate_port_name", "country_code", "latitude",
+              "longitude", "harbor_size", "harbor_type", "shelter_afforded", "channel_depth_m", "max_vessel_length_m",
+              "last_updated"]
+
+PORT_PROFILE_REPORT = (
+    "SELECT 'shape' AS section, 'rows' AS item, count(*) AS n, CAST(NULL AS DOUBLE) AS pct FROM ports\n"
+    "UNION ALL SELECT 'shape', 'columns', 13, NULL\n"
+    + "".join(f"UNION ALL SELECT 'nulls', '{c}', count(*) FILTER (WHERE \"{c}\" IS NULL), "
+              f"100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) FROM ports "
+              f"HAVING count(*) FILTER (WHERE \"{c}\" IS NULL) > 0\n" for c in _PORT_COLS)
+    + "UNION ALL SELECT 'duplicates', 'exact_duplicates', "
+      "(SELECT count(*) FROM ports) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ports)), NULL\n"
+    + "UNION ALL SELECT 'harbor_size', harbor_size, count(*), NULL FROM ports GROUP BY harbor_size\n"
+    + "UNION ALL SELECT 'unknown_harbor_size', coalesce('''' || harbor_size || '''', 'None'), count(*), NULL FROM ports "
+      "WHERE harbor_size IS NULL OR harbor_size NOT IN ('Very Small', 'Small', 'Medium', 'Large') GROUP BY harbor_size\n"
+)
+
+NULL_RATES = "\nUNION ALL ".join(
+    [f"SELECT 'ais_pings' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS n_null, "
+     f"100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) AS pct FROM ais_pings "
+     f"HAVING count(*) FILTER (WHERE \"{c}\" IS NULL) > 0" for c in AIS_COLUMNS]
+    + [f"SELECT 'ports', '{c}', count(*) FILTER (WHERE \"{c}\" IS NULL), "
+       f"100.0 * count(*) FILTER (WHERE \"{c}\" IS NULL) / count(*) FROM ports "
+       f"HAVING count(*) FILTER (WHERE \"{c}\" IS NULL) > 0" for c in _PORT_COLS]
+)
+
+TABLE_SHAPE = """
+SELECT 'ais_pings' AS table_name, count(*) AS n_rows, 17 AS n_columns FROM ais_pings
+UNION ALL SELECT 'ais_csv_lines', count(*), 3 FROM ais_csv_lines
+UNION ALL SELECT 'ports', count(*), 13 FROM ports
+UNION ALL SELECT 'weather_responses', count(*), 10 FROM weather_responses
+UNION ALL SELECT 'load_log', count(*), 7 FROM load_log
+"""
+
+CLEANING_AUDIT_BY_DAY = f"""
+WITH raw AS (
+  SELECT CAST(BaseDateTime AS DATE) AS ais_date, count(*) AS n_raw, count(*) FILTER (WHERE {_REASON} IS NOT NULL) AS n_q
+  FROM ais_pings GROUP BY 1),
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY MMSI, BaseDateTime, LAT, LON ORDER BY {_REST_ORDER}) AS _rn
+    FROM ais_pings WHERE {_REASON} IS NULL) WHERE _rn = 1),
+c AS (
+  SELECT CAST(BaseDateTime AS DATE) AS ais_date, count(*) AS n_clean,
+         count(*) FILTER (WHERE SOG = 102.3) AS s, count(*) FILTER (WHERE COG = 360.0) AS co,
+         count(*) FILTER (WHERE Heading = 511.0) AS h
+  FROM kept GROUP BY 1)
+SELECT r.ais_date, r.n_raw, r.n_q AS n_quarantined, r.n_raw - r.n_q - coalesce(c.n_clean, 0) AS n_key_removed,
+       coalesce(c.n_clean, 0) AS n_clean, coalesce(c.s, 0) AS n_sog_masked, coalesce(c.co, 0) AS n_cog_masked,
+       coalesce(c.h, 0) AS n_heading_masked
+FROM raw r LEFT JOIN c ON r.ais_date IS NOT DISTINCT FROM c.ais_date
+"""
+
+PORT_DAILY_TRAFFIC = f"""
+WITH {FLAT_NEAR_CTE}
+SELECT port_number, CAST(BaseDateTime AS DATE) AS ais_date, max(port_name) AS port_name,
+       count(DISTINCT MMSI) AS n_vessels, count(*) AS n_pings
+FROM near GROUP BY 1, 2
+"""
+
+_NEAREST_WITH_SIZE = """
+  SELECT * FROM (
+    SELECT c.MMSI, c.BaseDateTime, c.LAT, c.LON, p.harbor_size,
+           row_number() OVER (PARTITION BY c.MMSI, c.BaseDateTime, c.LAT, c.LON
+                              ORDER BY {d}, p.main_port_name, p.port_number) AS rn
+    FROM clean c JOIN {ports} p ON p.latitude BETWEEN c.LAT - 0.1 AND c.LAT + 0.1 AND {d} <= {radius}
+  ) WHERE rn = 1"""
+
+HARBOR_SIZE_RADIUS_COVERAGE = f"""
+WITH {CLEAN_CTE}, {PORTS_CTE.strip()},
+tiered AS (
+  SELECT *, CASE harbor_size WHEN 'Large' THEN 10.0 WHEN 'Medium' THEN 5.0 WHEN 'Small' THEN 2.0
+                             WHEN 'Very Small' THEN 1.0 ELSE 1.0 END AS radius_km FROM prepared),
+flat AS ({_NEAREST_WITH_SIZE.format(d=_hav('c.LAT', 'c.LON', 'p.latitude', 'p.longitude'), ports='prepared', radius='5.0')}),
+tier AS ({_NEAREST_WITH_SIZE.format(d=_hav('c.LAT', 'c.LON', 'p.latitude', 'p.longitude'), ports='tiered', radius='p.radius_km')})
+SELECT 'flat' AS variant, harbor_size, count(*) AS n_pings, count(DISTINCT MMSI) AS n_vessels FROM flat GROUP BY 2
+UNION ALL
+SELECT 'tiered', harbor_size, count(*), count(DISTINCT MMSI) FROM tier GROUP BY 2
+"""
+
+_LOITER_NO_PORTS = f"""
+WITH {CLEAN_CTE},
+s AS (SELECT *, SOG <= 0.5 AS slow FROM clean WHERE SOG IS NOT NULL),
+t AS (SELECT *, lag(slow) OVER w AS p_slow, lag(BaseDateTime) OVER w AS p_ts
+      FROM s WINDOW w AS (PARTITION BY MMSI ORDER BY BaseDateTime, LAT, LON)),
+st AS (SELECT *, CASE WHEN slow AND (p_ts IS NULL OR NOT p_slow OR date_diff('second', p_ts, BaseDateTime) > 3600)
+                 THEN 1 ELSE 0 END AS is_start FROM t),
+r AS (SELECT *, sum(is_start) OVER (PARTITION BY MMSI ORDER BY BaseDateTime, LAT, LON
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id FROM st)
+SELECT MMSI FROM r WHERE slow GROUP BY MMSI, run_id
+HAVING date_diff('second', min(BaseDateTime), max(BaseDateTime)) >= 3600
+"""
+
+PORT_CONTEXT_EFFECT = f"""
+SELECT 'with_port_test' AS variant, count(*) AS n_events, count(DISTINCT MMSI) AS n_vessels FROM ({LOITERING})
+UNION ALL
+SELECT 'without_port_test', count(*), count(DISTINCT MMSI) FROM ({_LOITER_NO_PORTS})
+"""
+
+_VALUES = "coalesce(CASE WHEN json_type(vals_json) = 'ARRAY' THEN CAST(vals_json AS DOUBLE[]) END, [])"
+_TIMES = "coalesce(times, [])"
+
+WEATHER_COVERAGE = f"""
+WITH {_WEATHER_CTE.strip()},
+v AS (SELECT response_id, variable, {_TIMES} AS t, {_VALUES} AS vals FROM parsed)
+SELECT response_id, variable, CAST(len(vals) AS INTEGER) AS n_hours,
+       CAST(len(list_filter(vals, lambda x: x IS NOT NULL)) AS INTEGER) AS n_filled,
+       len(list_filter(vals, lambda x: x IS NOT NULL)) >= 1 AS populated,
+       list_filter(vals, lambda x: x IS NOT NULL)[1:6] AS sample_values, t[1:3] AS sample_times
+FROM v
+"""
+
+PARSE_WEATHER = f"""
+WITH {_WEATHER_CTE.strip()},
+v AS (SELECT response_id, variable, {_TIMES} AS t, {_VALUES} AS vals,
+             coalesce(json_extract_string(body, '$.hourly_units.' || variable), 'not returned') AS unit
+      FROM parsed),
+e AS (SELECT *, unnest(generate_series(1, greatest(len(t), len(vals)))) AS i FROM v
+      WHERE greatest(len(t), len(vals)) > 0)
+SELECT response_id, CAST(i AS INTEGER) AS position, variable, t[i] AS time, vals[i] AS value, unit FROM e
+"""
+
+WEATHER_JOIN_COVERAGE = f"""
+WITH j AS ({JOIN_WEATHER})
+SELECT CAST(hour_ts AS DATE) AS hour_date, count(*) AS n_pings,
+       count(*) FILTER (WHERE windspeed_10m IS NOT NULL) AS n_with_wind,
+       count(*) FILTER (WHERE visibility IS NOT NULL) AS n_with_visibility,
+       count(*) FILTER (WHERE windspeed_10m IS NOT NULL AND visibility IS NOT NULL) AS n_with_both,
+       count(*) FILTER (WHERE windspeed_10m IS NULL AND visibility IS NULL) AS n_with_neither
+FROM j GROUP BY 1
+"""
+
+PENDING_WEATHER_REQUESTS = f"""
+WITH {CLEAN_CTE}, {_WEATHER_CTE.strip()},
+need AS (
+  SELECT DISTINCT CAST({_HOUR} AS DATE) AS req_date, CAST(floor(LAT / 0.25) AS BIGINT) AS cell_lat,
+         CAST(floor(LON / 0.25) AS BIGINT) AS cell_lon, v.variable
+  FROM clean, (VALUES ('windspeed_10m'), ('visibility')) v(variable)),
+have AS (
+  SELECT variable, CAST(floor(req_latitude / 0.25) AS BIGINT) AS cell_lat,
+         CAST(floor(req_longitude / 0.25) AS BIGINT) AS cell_lon,
+         CAST(req_start_date AS DATE) AS d0, CAST(req_end_date AS DATE) AS d1
+  FROM checked WHERE reason IS NULL)
+SELECT req_date, cell_lat, cell_lon, variable, cell_lat * 0.25 + 0.125 AS req_latitude,
+       cell_lon * 0.25 + 0.125 AS req_longitude
+FROM need n WHERE NOT EXISTS (
+  SELECT 1 FROM have h WHERE h.variable = n.variable AND h.cell_lat = n.cell_lat AND h.cell_lon = n.cell_lon
+    AND n.req_date BETWEEN h.d0 AND h.d1)
+"""
