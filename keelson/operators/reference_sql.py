@@ -157,7 +157,7 @@ r AS (
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id FROM st)
 SELECT MMSI, min(BaseDateTime) AS event_ts, max(BaseDateTime) AS end_ts,
        arg_min(LAT, (BaseDateTime, LAT, LON)) AS LAT, arg_min(LON, (BaseDateTime, LAT, LON)) AS LON,
-       arg_min(VesselType, (BaseDateTime, LAT, LON)) AS VesselType,
+       arg_min_null(VesselType, (BaseDateTime, LAT, LON)) AS VesselType,
        date_diff('second', min(BaseDateTime), max(BaseDateTime)) AS duration_s, count(*) AS n_pings
 FROM r WHERE slow GROUP BY MMSI, run_id
 HAVING date_diff('second', min(BaseDateTime), max(BaseDateTime)) >= 3600
