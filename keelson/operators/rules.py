@@ -55,7 +55,9 @@ def speed_inconsistency(clean: DataFrame, max_kn: float = MAX_KN, bucket_s: int
     ``km / 1.852 > max_kn * seconds / 3600``; the product form also flags
     two distant positions in the same second.  Placed at the later ping.
     """
-    t = with_neighbours(clean.select("MMSI", "BaseDateTime", "LAT", "LON", "VesselType"), [], bucket_s=bucket_s)
+    # Same input and payload as dark_gaps, so a plan holding both reuses one shuffle.
+    t = with_neighbours(clean.select("MMSI", "BaseDateTime", "LAT", "LON", "VesselType"),
+                        ["VesselType"], bucket_s=bucket_s)
     km = haversine_km(F.col("prev.LAT"), F.col("prev.LON"), F.col("LAT"), F.col("LON"))
     t = t.where(F.col("prev").isNotNull()).withColumn("distance_km", km).withColumn("elapsed_s", step_s())
     hit = (F.col("distance_km") > F.lit(MIN_JUMP_KM)) & (

@@ -11,12 +11,14 @@ A run loads pending landing days, rewrites the clean partitions of every
 date the new pings touch, and re-evaluates the rules only where new pings
 can change them.  For each vessel with new pings, the last track break (a
 ping whose step from its predecessor exceeds the gap limit, or the track's
-first ping) at or before its earliest new ping bounds the change: runs,
-visits and gaps never span a break, so flags before the ping preceding
-the break are final.  The rules are recomputed from one ping earlier, and
-identity flags, which depend on a vessel's whole name history, are
-recomputed from its full clean history.  The flags are then upserted by
-key into a new version.  A run stopped at any point is simply run again.
+first ping) at or before its earliest new ping bounds the change: runs and
+visits never span a break, so their flags before the break are final, and
+gap flags are final before the ping preceding it.  The break is looked
+for in a recent window first and in the whole history only when needed.
+The track rules are recomputed from the ping before the break; identity
+flags, which depend on a vessel's whole name history, are recomputed from
+its full clean history.  The flags are then upserted by key into a new
+version.  A run stopped at any point is simply run again.
 """
 
 from __future__ import annotations
@@ -65,6 +67,7 @@ def incremental_anomaly_update(
     responses: DataFrame,
     state_dir: str,
     gap_s: int = GAP_S,
+    lookback_s: int = 2 * 86400,
 ) -> DataFrame:
     """Load pending landing days and upsert the flags they change; returns the stored flags.
 
@@ -92,42 +95,65 @@ def incremental_anomaly_update(
 
     first_new = new_valid.groupBy("MMSI").agg(F.min("BaseDateTime").alias("t_new"))
     vessels = clean.join(first_new, "MMSI", "left_semi")
-    t = with_neighbours(vessels.select("MMSI", "BaseDateTime", "LAT", "LON"), [], bucket_s=3600)
-    breaks = t.join(first_new, "MMSI").where(
-        (F.col("BaseDateTime") <= F.col("t_new")) & (F.col("prev").isNull() | (step_s() > F.lit(gap_s)))
-    ).select("MMSI", "BaseDateTime", F.col("prev.BaseDateTime").alias("a_ts"))
-    # a_ts: the ping before the break (null when the break is the track's first ping).
-    cut = breaks.groupBy("MMSI").agg(F.max_by("a_ts", "BaseDateTime").alias("a_ts"))
-    cut = cut.join(first_new.select("MMSI"), "MMSI", "right")
-    before_a = t.join(cut, "MMSI").where(F.col("BaseDateTime") == F.col("a_ts")).groupBy("MMSI").agg(
-        F.min("prev.BaseDateTime").alias("from_ts"))
-    window = cut.join(before_a, "MMSI", "left").cache()
+    cut = _cut_points(vessels, first_new, gap_s, lookback_s).cache()
 
     ports_p = prepare_ports(ports)
     hourly = weather_response_load(responses)
-    track = vessels.join(window, "MMSI").where(
-        F.col("from_ts").isNull() | (F.col("BaseDateTime") >= F.col("from_ts"))).select(*AIS_COLUMNS)
-    redo = rule_flags(track, ports_p, hourly, _TRACK_TYPES).join(window, "MMSI").where(
-        F.col("a_ts").isNull() | (F.col("event_ts") >= F.col("a_ts"))).drop("a_ts", "from_ts")
+    track = vessels.join(cut, "MMSI").where(
+        F.col("a_ts").isNull() | (F.col("BaseDateTime") >= F.col("a_ts"))).select(*AIS_COLUMNS)
+    # Gaps are placed at the earlier ping, so they are final before the ping
+    # preceding the break; every other track rule is final before the break.
+    bound = F.when(F.col("anomaly_type") == F.lit("dark_gap"), F.col("a_ts")).otherwise(F.col("p_ts"))
+    redo = rule_flags(track, ports_p, hourly, _TRACK_TYPES).join(cut, "MMSI").where(
+        F.col("a_ts").isNull() | (F.col("event_ts") >= bound)).drop("a_ts", "p_ts")
     redo = redo.unionByName(rule_flags(vessels, ports_p, hourly, ["identity_inconsistency"]))
     redo = locate_flags(redo, ports_p)
 
     old = read_version(spark, flags_dir)
-    affected = window.select("MMSI", "a_ts").withColumn("_hit", F.lit(True))
-    marked = old.join(affected, "MMSI", "left")
+    marked = old.join(cut.withColumn("_hit", F.lit(True)), "MMSI", "left")
     drop = F.coalesce(F.col("_hit"), F.lit(False)) & (
         (F.col("anomaly_type") == F.lit("identity_inconsistency"))
         | F.col("a_ts").isNull()
-        | (F.col("event_ts") >= F.col("a_ts"))
+        | (F.col("event_ts") >= bound)
     )
     kept = marked.where(~drop).select(*old.columns)
     version = current_version(spark, flags_dir) + 1
     note = ",".join(sorted(applied | set(todo)))
     out = publish_version(spark, kept.unionByName(redo.select(*old.columns)), flags_dir, version, note=note)
-    window.unpersist()
+    cut.unpersist()
     return out
 
 
+def _cut_points(vessels: DataFrame, first_new: DataFrame, gap_s: int, lookback_s: int) -> DataFrame:
+    """Per affected vessel: ``p_ts``, its last track break at or before its first new ping, and
+    ``a_ts``, the ping before that break (both null when the break is the track's first ping).
+
+    The break is searched among the pings of the last ``lookback_s`` seconds
+    before the first new ping; only vessels without a break there are
+    searched over their whole history.
+    """
+    def breaks(pings: DataFrame, need_prev: bool) -> DataFrame:
+        t = with_neighbours(pings.select("MMSI", "BaseDateTime", "LAT", "LON"), [], bucket_s=3600)
+        t = t.join(first_new, "MMSI").where(F.col("BaseDateTime") <= F.col("t_new"))
+        is_break = step_s() > F.lit(gap_s)
+        if need_prev:
+            is_break = F.col("prev").isNotNull() & is_break
+        else:
+            is_break = F.col("prev").isNull() | is_break
+        return t.where(is_break).groupBy("MMSI").agg(
+            F.max_by(F.struct(F.col("BaseDateTime").alias("p_ts"), F.col("prev.BaseDateTime").alias("a_ts")),
+                     F.col("BaseDateTime")).alias("c"),
+        ).select("MMSI", "c.p_ts", "c.a_ts")
+
+    recent = vessels.join(first_new, "MMSI").where(
+        F.col("BaseDateTime") >= F.col("t_new") - F.make_interval(secs=F.lit(lookback_s))
+    ).select(*vessels.columns)
+    found = breaks(recent, need_prev=True).cache()
+    rest = first_new.join(found, "MMSI", "left_anti")
+    full = breaks(vessels.join(rest, "MMSI", "left_semi"), need_prev=False)
+    return found.unionByName(full)
+
+
 def flags_path_exists(spark: SparkSession, state_dir: str) -> bool:
     """Whether a flags table has been initialised under ``state_dir``."""
     return path_exists(spark, f"{state_dir}/flags/_versions")

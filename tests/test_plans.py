@@ -61,3 +61,25 @@ def test_port_refresh_publishes_versions(spark, sf0001):
     b = port_index_refresh(spark, ports, out)
     assert a.count() == b.count() == ports.count()
     assert spark.read.parquet(f"{out}/prepared_ports/_versions").agg(F.max("version")).first()[0] == 2
+
+
+def test_incremental_update_equals_full_recomputation(spark, sf0001):
+    from keelson.operators import clean as C
+    from keelson.operators import flags as FL
+    from keelson.operators import ports as PO
+    from keelson.operators import weather as W
+    from keelson.plans.incremental import incremental_anomaly_update
+    from keelson.schemas import AIS_COLUMNS
+    from keelson.sources import landing as L
+
+    d, state = sf0001, _fresh()
+    args = (spark, T.ais_pings(spark, d), T.ais_csv_lines(spark, d), T.load_log(spark, d), T.ports(spark, d),
+            T.weather_responses(spark, d), state)
+    first = incremental_anomaly_update(*args, lookback_s=600)
+    again = incremental_anomaly_update(*args, lookback_s=600)
+    everything = T.ais_pings(spark, d).select(*AIS_COLUMNS).unionByName(
+        L.landing_pings(T.ais_csv_lines(spark, d)).select(*AIS_COLUMNS))
+    full = FL.flagged_events(C.clean_pings(everything), PO.prepare_ports(T.ports(spark, d)),
+                             W.weather_response_load(T.weather_responses(spark, d)))
+    assert first.exceptAll(full).count() == 0 and full.exceptAll(first).count() == 0
+    assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
