@@ -30,7 +30,8 @@ def _norm(v):
         return v
     if isinstance(v, (int, float)):
         f = float(v)
-        return None if math.isnan(f) else round(f, 6)
+        # Ten significant digits: distributed sums may differ in the last bits.
+        return None if math.isnan(f) else float(f"{f:.10g}")
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
@@ -56,7 +57,7 @@ def spark_pandas(df) -> pd.DataFrame:
 
 
 def assert_same(spark_df, base_dir: str, sql: str) -> int:
-    """Both sides hold the same multiset of rows (doubles to 6 decimals); returns the row count."""
+    """Both sides hold the same multiset of rows (numbers to ten significant digits); returns the row count."""
     cols = spark_df.columns
     left = rows(spark_pandas(spark_df), cols)
     right_df = duckdb_result(base_dir, sql)
