@@ -8,7 +8,7 @@ and add flags for the IMO and the sparse fields.  Nothing is imputed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.functions.sentinels import (
@@ -57,28 +57,18 @@ def drop_exact_duplicates(pings: DataFrame) -> DataFrame:
     return pings.select(*AIS_COLUMNS).distinct()
 
 
-def _nulls_last_key(columns: list[str]) -> Column:
-    # A struct that orders like "each column ascending, nulls last":
-    # (is_null, value) pairs, since false sorts before true.
-    fields = []
-    for i, c in enumerate(columns):
-        fields.append(F.col(c).isNull().alias(f"_z{i}"))
-        fields.append(F.col(c).alias(f"_v{i}"))
-    return F.struct(*fields)
-
-
 def dedupe_pings(pings: DataFrame) -> DataFrame:
     """One row per (MMSI, BaseDateTime, LAT, LON), chosen deterministically.
 
     Among rows of one key the least by the remaining 13 columns (ascending,
-    nulls last, strings by code point) is kept.  A ``min`` over a struct is
-    an ordinary aggregate: groups are small (one ping each), and the result
-    does not depend on row order or partitioning.
+    nulls last, strings by code point) is kept.  Keys are nearly unique, so
+    a map-side combine would not shrink the data: rows are shuffled once on
+    the key and ranked in a single sort, and the result does not depend on
+    row order or partitioning.
     """
-    picked = pings.groupBy(*PING_KEY).agg(F.min(_nulls_last_key(PING_REST)).alias("_pick"))
-    return picked.select(
-        *PING_KEY, *[F.col(f"_pick._v{i}").alias(c) for i, c in enumerate(PING_REST)]
-    )
+    w = Window.partitionBy(*PING_KEY).orderBy(*[F.col(c).asc_nulls_last() for c in PING_REST])
+    ranked = pings.select(*AIS_COLUMNS).withColumn("_rank", F.row_number().over(w))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def flag_sentinels(pings: DataFrame) -> DataFrame:
