@@ -18,7 +18,9 @@ from keelson.operators.rules import (
     loitering,
     port_passes,
     speed_inconsistency,
+    track_pairs,
 )
+from keelson.session import materialize
 from keelson.operators.weather import VISIBILITY, WIND, weather_class, weather_keys
 from keelson.schemas import ANOMALY_TYPES, FLAG_COLUMNS
 
@@ -48,14 +50,18 @@ def rule_flags(
 ) -> DataFrame:
     """Flags of the chosen rules (default: all five) before port context is attached."""
     types = ANOMALY_TYPES if types is None else types
+    pairs = None
+    if "dark_gap" in types and "speed_inconsistency" in types:
+        # Both rules read the same track neighbours: computed and checkpointed once.
+        pairs = materialize(track_pairs(clean))
     parts = []
     if "dark_gap" in types:
-        gaps = annotate_gap_weather(dark_gaps(clean), hourly_weather)
+        gaps = annotate_gap_weather(dark_gaps(clean, pairs=pairs), hourly_weather)
         parts.append(_as_flags(gaps, "dark_gap", ["gap_s", WIND, VISIBILITY, "weather_class"]))
     if "loitering" in types:
         parts.append(_as_flags(loitering(clean, prepared_ports), "loitering", ["duration_s", "n_pings"]))
     if "speed_inconsistency" in types:
-        parts.append(_as_flags(speed_inconsistency(clean), "speed_inconsistency",
+        parts.append(_as_flags(speed_inconsistency(clean, pairs=pairs), "speed_inconsistency",
                                ["prev_ts", "prev_lat", "prev_lon", "distance_km", "elapsed_s"], end_ts=F.lit(None)))
     if "identity_inconsistency" in types:
         parts.append(_as_flags(identity_inconsistency(clean), "identity_inconsistency", ["n_names", "names"],

@@ -28,14 +28,25 @@ STS_MIN_OVERLAP_S = 1800  # and overlapping at least this long
 _BLANK = r"(?U)^\s*$"
 
 
-def dark_gaps(clean: DataFrame, gap_s: int = GAP_S, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def track_pairs(clean: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+    """Each clean ping with its predecessor and successor (position and vessel type).
+
+    The input of both the gap and the speed rule; computing it once lets a
+    run of both rules share one shuffle.
+    """
+    return with_neighbours(clean.select("MMSI", "BaseDateTime", "LAT", "LON", "VesselType"),
+                           ["VesselType"], bucket_s=bucket_s)
+
+
+def dark_gaps(clean: DataFrame, gap_s: int = GAP_S, bucket_s: int = DEFAULT_BUCKET_S,
+              pairs: DataFrame | None = None) -> DataFrame:
     """Rule 1: consecutive pings of a track more than ``gap_s`` seconds apart.
 
     One row per gap, placed at the earlier ping; silence before the first or
-    after the last ping is not a gap.
+    after the last ping is not a gap.  ``pairs`` may pass precomputed
+    ``track_pairs``.
     """
-    t = with_neighbours(clean.select("MMSI", "BaseDateTime", "LAT", "LON", "VesselType"),
-                        ["VesselType"], bucket_s=bucket_s)
+    t = track_pairs(clean, bucket_s) if pairs is None else pairs
     gaps = t.where(F.col("prev").isNotNull() & (step_s() > F.lit(gap_s)))
     return gaps.select(
         "MMSI",
@@ -48,16 +59,15 @@ def dark_gaps(clean: DataFrame, gap_s: int = GAP_S, bucket_s: int = DEFAULT_BUCK
     )
 
 
-def speed_inconsistency(clean: DataFrame, max_kn: float = MAX_KN, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+def speed_inconsistency(clean: DataFrame, max_kn: float = MAX_KN, bucket_s: int = DEFAULT_BUCKET_S,
+                        pairs: DataFrame | None = None) -> DataFrame:
     """Rule 3: consecutive pings whose implied speed exceeds ``max_kn``.
 
     A pair is flagged when it is more than 1 km apart and
     ``km / 1.852 > max_kn * seconds / 3600``; the product form also flags
     two distant positions in the same second.  Placed at the later ping.
     """
-    # Same input and payload as dark_gaps, so a plan holding both reuses one shuffle.
-    t = with_neighbours(clean.select("MMSI", "BaseDateTime", "LAT", "LON", "VesselType"),
-                        ["VesselType"], bucket_s=bucket_s)
+    t = track_pairs(clean, bucket_s) if pairs is None else pairs
     km = haversine_km(F.col("prev.LAT"), F.col("prev.LON"), F.col("LAT"), F.col("LON"))
     t = t.where(F.col("prev").isNotNull()).withColumn("distance_km", km).withColumn("elapsed_s", step_s())
     hit = (F.col("distance_km") > F.lit(MIN_JUMP_KM)) & (
