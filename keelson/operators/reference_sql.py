@@ -588,3 +588,65 @@ FROM need n WHERE NOT EXISTS (
   SELECT 1 FROM have h WHERE h.variable = n.variable AND h.cell_lat = n.cell_lat AND h.cell_lon = n.cell_lon
     AND n.req_date BETWEEN h.d0 AND h.d1)
 """
+
+# All flags with vessel type at the event ping and the nearest port within 5 km of the event position.
+_FLAGS = f"""
+WITH {CLEAN_CTE}, {PORTS_CTE.strip()},
+events AS (
+  SELECT 'dark_gap' AS anomaly_type, MMSI, event_ts, LAT, LON FROM ({DARK_GAPS})
+  UNION ALL SELECT 'loitering', MMSI, event_ts, LAT, LON FROM ({LOITERING})
+  UNION ALL SELECT 'speed_inconsistency', MMSI, event_ts, LAT, LON FROM ({SPEED_INCONSISTENCY})
+  UNION ALL SELECT 'identity_inconsistency', MMSI, event_ts, LAT, LON FROM ({IDENTITY_INCONSISTENCY})
+  UNION ALL SELECT 'port_pass', MMSI, event_ts, LAT, LON FROM ({PORT_PASSES})),
+typed AS (
+  SELECT e.*, c.VesselType FROM events e
+  LEFT JOIN clean c ON c.MMSI = e.MMSI AND c.BaseDateTime = e.event_ts AND c.LAT = e.LAT AND c.LON = e.LON),
+located AS (
+  SELECT * FROM (
+    SELECT t.*, p.main_port_name AS port_name,
+           row_number() OVER (PARTITION BY t.anomaly_type, t.MMSI, t.event_ts, t.LAT, t.LON
+                              ORDER BY {_hav('t.LAT', 't.LON', 'p.latitude', 'p.longitude')}, p.main_port_name, p.port_number) AS rn
+    FROM typed t LEFT JOIN prepared p
+      ON p.latitude BETWEEN t.LAT - 0.05 AND t.LAT + 0.05
+     AND {_hav('t.LAT', 't.LON', 'p.latitude', 'p.longitude')} <= 5.0
+  ) WHERE rn = 1),
+flags AS (SELECT anomaly_type, MMSI, event_ts, LAT, LON, VesselType, port_name IS NOT NULL AS near_port, port_name
+          FROM located)"""
+
+_TYPES = ["dark_gap", "loitering", "speed_inconsistency", "identity_inconsistency", "port_pass"]
+
+FLAG_MAP_POINTS = _FLAGS + "\nSELECT * FROM flags"
+
+FLAGS_BY_DAY = _FLAGS + "\nSELECT CAST(event_ts AS DATE) AS event_date, count(*) AS n_flags FROM flags GROUP BY 1"
+
+FLAGS_BY_TYPE = _FLAGS + """,
+types AS (SELECT * FROM (VALUES """ + ", ".join(f"('{t}')" for t in _TYPES) + """) v(anomaly_type))
+SELECT t.anomaly_type, count(f.MMSI) AS n_flags,
+       count(f.MMSI) / nullif((SELECT count(*) FROM flags), 0) AS share
+FROM types t LEFT JOIN flags f USING (anomaly_type) GROUP BY t.anomaly_type
+"""
+
+DASHBOARD_EXTRACTS = _FLAGS + """
+SELECT CAST(event_ts AS DATE) AS event_date, anomaly_type, VesselType, near_port,
+       count(*) AS n_flags, count(DISTINCT MMSI) AS n_vessels
+FROM flags GROUP BY ALL
+"""
+
+VESSEL_ANOMALY_SUMMARY = _FLAGS + """
+SELECT MMSI,
+       count(*) FILTER (WHERE anomaly_type = 'dark_gap') AS n_dark_gap,
+       count(*) FILTER (WHERE anomaly_type = 'loitering') AS n_loitering,
+       count(*) FILTER (WHERE anomaly_type = 'speed_inconsistency') AS n_speed,
+       count(*) FILTER (WHERE anomaly_type = 'identity_inconsistency') AS n_identity,
+       count(*) FILTER (WHERE anomaly_type = 'port_pass') AS n_port_pass,
+       count(*) AS n_total, min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts
+FROM flags GROUP BY MMSI
+"""
+
+FLAGGED_VESSEL_SHARES = _FLAGS + """,
+types AS (SELECT * FROM (VALUES """ + ", ".join(f"('{t}')" for t in _TYPES) + """) v(anomaly_type)),
+total AS (SELECT count(DISTINCT MMSI) AS n FROM clean)
+SELECT t.anomaly_type, count(DISTINCT f.MMSI) AS n_vessels_flagged, (SELECT n FROM total) AS n_vessels_total,
+       count(DISTINCT f.MMSI) / nullif((SELECT n FROM total), 0) AS share
+FROM types t LEFT JOIN flags f USING (anomaly_type) GROUP BY t.anomaly_type
+"""
