@@ -11,7 +11,6 @@ take the parameters explicitly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keelson.operators import clean as C
 from keelson.operators import flags as FL
