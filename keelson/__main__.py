@@ -28,7 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     day.add_argument("--out", required=True, help="output folder (ledger, loaded pings, report)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("keelson-day-profile").getOrCreate()
+    spark = (SparkSession.builder.appName("keelson-day-profile")
+             .config("spark.ui.enabled", "false").getOrCreate())
     report = landing_day_profile(
         spark, T.ais_csv_lines(spark, args.tables), T.load_log(spark, args.tables), args.date.isoformat(), args.out)
     write_table(report, f"{args.out}/day_profile/ais_date={args.date.isoformat()}")
