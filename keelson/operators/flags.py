@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.operators.ports import FLAT_RADIUS_KM, nearest_port
+from keelson.operators.ports import FLAT_RADIUS_KM, nearest_port, port_index
 from keelson.operators.rules import (
     dark_gaps,
     identity_inconsistency,
@@ -47,9 +47,15 @@ def rule_flags(
     prepared_ports: DataFrame,
     hourly_weather: DataFrame,
     types: list[str] | None = None,
+    index: DataFrame | None = None,
 ) -> DataFrame:
-    """Flags of the chosen rules (default: all five) before port context is attached."""
+    """Flags of the chosen rules (default: all five) before port context is attached.
+
+    ``index`` may pass a flat-radius port index shared with other steps.
+    """
     types = ANOMALY_TYPES if types is None else types
+    if index is None and ("loitering" in types or "port_pass" in types):
+        index = port_index(prepared_ports, F.lit(FLAT_RADIUS_KM))
     pairs = None
     if "dark_gap" in types and "speed_inconsistency" in types:
         # Both rules read the same track neighbours: computed and checkpointed once.
@@ -59,7 +65,7 @@ def rule_flags(
         gaps = annotate_gap_weather(dark_gaps(clean, pairs=pairs), hourly_weather)
         parts.append(_as_flags(gaps, "dark_gap", ["gap_s", WIND, VISIBILITY, "weather_class"]))
     if "loitering" in types:
-        parts.append(_as_flags(loitering(clean, prepared_ports), "loitering", ["duration_s", "n_pings"]))
+        parts.append(_as_flags(loitering(clean, prepared_ports, index=index), "loitering", ["duration_s", "n_pings"]))
     if "speed_inconsistency" in types:
         parts.append(_as_flags(speed_inconsistency(clean, pairs=pairs), "speed_inconsistency",
                                ["prev_ts", "prev_lat", "prev_lon", "distance_km", "elapsed_s"], end_ts=F.lit(None)))
@@ -67,7 +73,7 @@ def rule_flags(
         parts.append(_as_flags(identity_inconsistency(clean), "identity_inconsistency", ["n_names", "names"],
                                end_ts=F.lit(None)))
     if "port_pass" in types:
-        parts.append(_as_flags(port_passes(clean, prepared_ports), "port_pass",
+        parts.append(_as_flags(port_passes(clean, prepared_ports, index=index), "port_pass",
                                ["port_number", "port_name", "min_sog"]))
     flags = parts[0]
     for p in parts[1:]:
@@ -75,9 +81,10 @@ def rule_flags(
     return flags
 
 
-def locate_flags(flags: DataFrame, prepared_ports: DataFrame, radius_km: float = FLAT_RADIUS_KM) -> DataFrame:
+def locate_flags(flags: DataFrame, prepared_ports: DataFrame, radius_km: float = FLAT_RADIUS_KM,
+                 index: DataFrame | None = None) -> DataFrame:
     """Attach ``near_port`` and ``port_name`` (flat-radius port test at the event position)."""
-    located = nearest_port(flags, prepared_ports, F.lit(float(radius_km)))
+    located = nearest_port(flags, prepared_ports, F.lit(float(radius_km)), index=index)
     return located.select(
         "anomaly_type", "MMSI", "event_ts", "end_ts", "LAT", "LON", "VesselType",
         F.col("near").isNotNull().alias("near_port"),
@@ -98,7 +105,11 @@ def flagged_events(
     the event position; ``context`` is a JSON object of the rule's other
     output columns (and the weather class for gaps).
     """
-    return locate_flags(rule_flags(clean, prepared_ports, hourly_weather), prepared_ports, radius_km)
+    index = port_index(prepared_ports, F.lit(float(radius_km)))
+    # The rules use the default flat radius; they share the index only when it was built for it.
+    rules_index = index if float(radius_km) == FLAT_RADIUS_KM else None
+    return locate_flags(rule_flags(clean, prepared_ports, hourly_weather, index=rules_index), prepared_ports,
+                        radius_km, index=index)
 
 
 def flag_map_points(flags: DataFrame) -> DataFrame:

@@ -77,6 +77,20 @@ def _maybe_broadcast(index: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(index) if index.count() <= max_rows else index
 
 
+def port_index(
+    prepared_ports: DataFrame,
+    radius: Column,
+    cell_deg: float = PORT_CELL_DEG,
+    max_broadcast_cells: int = MAX_BROADCAST_PORT_CELLS,
+) -> DataFrame:
+    """The port-cell lookup table for ``radius``, marked for broadcast when its size allows.
+
+    Build it once and pass it to several ``nearest_port`` calls to share
+    the build and its size check.
+    """
+    return _maybe_broadcast(port_cell_index(prepared_ports, radius, cell_deg), max_broadcast_cells)
+
+
 def nearest_port(
     points: DataFrame,
     prepared_ports: DataFrame,
@@ -86,16 +100,19 @@ def nearest_port(
     lat: str = "LAT",
     lon: str = "LON",
     max_broadcast_cells: int = MAX_BROADCAST_PORT_CELLS,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``near`` (struct of the nearest port within its radius, or null) to ``points``.
 
     ``radius`` is evaluated per port (a constant for the flat rule, a lookup
-    by size for the tiered one) and applied before the nearest is chosen,
+    by size for the tiered one) and applied before the nearest is chosen
+    (``index``, when given, must have been built with the same radius and cells),
     so a nearer port out of its own range never hides one in range.  Ties
     are broken by port name, then port number.  Rows of ``points`` are
     neither dropped nor multiplied.
     """
-    index = _maybe_broadcast(port_cell_index(prepared_ports, radius, cell_deg), max_broadcast_cells)
+    if index is None:
+        index = port_index(prepared_ports, radius, cell_deg, max_broadcast_cells)
     row, col = point_cell(F.col(lat), F.col(lon), cell_deg)
     keyed = points.withColumn("_pc_lat", row).withColumn("_pc_lon", col)
     joined = keyed.join(

@@ -127,9 +127,10 @@ def identity_inconsistency(clean: DataFrame) -> DataFrame:
     )
 
 
-def with_flat_port(clean: DataFrame, prepared_ports: DataFrame, radius_km: float = FLAT_RADIUS_KM) -> DataFrame:
+def with_flat_port(clean: DataFrame, prepared_ports: DataFrame, radius_km: float = FLAT_RADIUS_KM,
+                   index: DataFrame | None = None) -> DataFrame:
     """Clean pings with ``near`` (nearest port within the flat radius, or null)."""
-    return nearest_port(clean, prepared_ports, F.lit(float(radius_km)))
+    return nearest_port(clean, prepared_ports, F.lit(float(radius_km)), index=index)
 
 
 def _loiter_runs(
@@ -173,6 +174,7 @@ def loitering(
     radius_km: float = FLAT_RADIUS_KM,
     use_ports: bool = True,
     bucket_s: int = DEFAULT_BUCKET_S,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Rule 2: runs of slow pings away from ports lasting at least ``min_s``.
 
@@ -181,7 +183,7 @@ def loitering(
     ``use_ports`` a ping within ``radius_km`` of a port is never slow.
     """
     if use_ports:
-        base = with_flat_port(clean, prepared_ports, radius_km)
+        base = with_flat_port(clean, prepared_ports, radius_km, index)
     else:
         base = clean.withColumn("near", F.lit(None).cast("string"))
     return _loiter_runs(base, slow_kn, min_s, gap_s, use_ports, bucket_s)
@@ -193,13 +195,14 @@ def port_visits(
     gap_s: int = GAP_S,
     radius_km: float = FLAT_RADIUS_KM,
     bucket_s: int = DEFAULT_BUCKET_S,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Visits: maximal runs of consecutive pings with the same nearest port, no step over ``gap_s``.
 
     Per visit: first ping, last time, ping count, lowest known SOG, and
     whether a ping lies just before and just after it within ``gap_s``.
     """
-    base = with_flat_port(clean, prepared_ports, radius_km).select(
+    base = with_flat_port(clean, prepared_ports, radius_km, index).select(
         "MMSI", "BaseDateTime", "LAT", "LON", "SOG", "VesselType",
         F.col("near.port_number").alias("port_number"),
         F.col("near.port_name").alias("port_name"),
@@ -242,9 +245,9 @@ def port_visits(
 
 
 def port_passes(clean: DataFrame, prepared_ports: DataFrame, slow_kn: float = SLOW_KN,
-                gap_s: int = GAP_S, radius_km: float = FLAT_RADIUS_KM) -> DataFrame:
+                gap_s: int = GAP_S, radius_km: float = FLAT_RADIUS_KM, index: DataFrame | None = None) -> DataFrame:
     """Rule 5: visits entered and left within ``gap_s`` whose lowest known SOG stays above ``slow_kn``."""
-    v = port_visits(clean, prepared_ports, gap_s, radius_km)
+    v = port_visits(clean, prepared_ports, gap_s, radius_km, index=index)
     passes = v.where(F.col("before_ok") & F.col("after_ok") & (F.col("min_sog") > F.lit(slow_kn)))
     return passes.select(
         "MMSI",
