@@ -1,7 +1,7 @@
 """Command line: load one day's landing files unless already loaded, then report how dirty it is.
 
-    spark-submit -m keelson day-profile --tables DIR --date 2024-01-15 --out DIR
     python -m keelson day-profile --tables DIR --date 2024-01-15 --out DIR
+    spark-submit --py-files keelson.zip keelson/__main__.py day-profile --tables DIR --date 2024-01-15 --out DIR
 
 ``--tables`` holds the landing lines and the load ledger as Parquet; the
 report is written to ``--out`` as Parquet and printed.
