@@ -100,17 +100,22 @@ def identity_name_history(clean: DataFrame) -> DataFrame:
     )
 
 
-def identity_inconsistency(clean: DataFrame) -> DataFrame:
-    """Rule 4: vessel ids broadcasting more than one exact name.
+def name_first_seen(clean: DataFrame, by_date: bool = False) -> DataFrame:
+    """First ping (time, position, vessel type) of each (MMSI, exact name), optionally per ais_date."""
+    keys = ["MMSI", "VesselName"] + (["ais_date"] if by_date else [])
+    named = _named(clean)
+    if by_date:
+        named = named.withColumn("ais_date", F.to_date("BaseDateTime"))
+    return named.groupBy(*keys).agg(F.min(F.struct("BaseDateTime", "LAT", "LON", "VesselType")).alias("first"))
+
 
-    Names are first reduced to one row per (MMSI, name) holding the name's
-    first ping; per MMSI the second-earliest of those is the first ping
+def identity_from_first_seen(first_seen: DataFrame) -> DataFrame:
+    """Identity flags from one row per (MMSI, name) holding the name's first ping.
+
+    Per MMSI the second-earliest of those first pings is the first ping
     whose name differs from the first name.  Only distinct names, never
     pings, are collected per vessel.
     """
-    first_seen = _named(clean).groupBy("MMSI", "VesselName").agg(
-        F.min(F.struct("BaseDateTime", "LAT", "LON", "VesselType")).alias("first")
-    )
     per_vessel = first_seen.groupBy("MMSI").agg(
         F.sort_array(F.collect_list("VesselName")).alias("names"),
         F.sort_array(F.collect_list(F.struct(F.col("first"), F.col("VesselName")))).alias("_firsts"),
@@ -127,6 +132,11 @@ def identity_inconsistency(clean: DataFrame) -> DataFrame:
     )
 
 
+def identity_inconsistency(clean: DataFrame) -> DataFrame:
+    """Rule 4: vessel ids broadcasting more than one exact name (null and blank names ignored)."""
+    return identity_from_first_seen(name_first_seen(clean))
+
+
 def with_flat_port(clean: DataFrame, prepared_ports: DataFrame, radius_km: float = FLAT_RADIUS_KM,
                    index: DataFrame | None = None) -> DataFrame:
     """Clean pings with ``near`` (nearest port within the flat radius, or null)."""

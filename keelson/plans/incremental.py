@@ -6,6 +6,8 @@ State kept under one folder:
 * ``clean/``   the clean ping table, partitioned by ais_date
 * ``flags/``   the flagged-events table as published versions; each
   version notes the landing days it has absorbed
+* ``names/``   per (vessel, name, date) the name's first ping, one version
+  per flags version, so identity needs no full history scan
 
 A run loads pending landing days, rewrites the clean partitions of every
 date the new pings touch, and re-evaluates the rules only where new pings
@@ -16,8 +18,8 @@ visits never span a break, so their flags before the break are final, and
 gap flags are final before the ping preceding it.  The break is looked
 for in a recent window first and in the whole history only when needed.
 The track rules are recomputed from the ping before the break; identity
-flags, which depend on a vessel's whole name history, are recomputed from
-its full clean history.  The flags are then upserted by key into a new
+flags, which depend on a vessel's whole name history, come from the name
+table, whose touched dates are rebuilt.  The flags are then upserted by key into a new
 version.  A run stopped at any point is simply run again.
 """
 
@@ -29,11 +31,18 @@ from pyspark.sql import functions as F
 from keelson.operators.clean import clean_pings, valid_pings
 from keelson.operators.flags import flagged_events, locate_flags, rule_flags
 from keelson.operators.ports import prepare_ports
-from keelson.operators.rules import GAP_S
+from keelson.operators.rules import GAP_S, identity_from_first_seen, name_first_seen
 from keelson.operators.tracks import step_s, with_neighbours
 from keelson.operators.weather import weather_response_load
 from keelson.plans.ingest import daily_ais_ingest, read_pings
-from keelson.plans.storage import current_version, path_exists, publish_version, read_version, write_partitions
+from keelson.plans.storage import (
+    current_version,
+    path_exists,
+    publish_version,
+    read_version,
+    write_partitions,
+    write_table,
+)
 from keelson.schemas import AIS_COLUMNS, ANOMALY_TYPES
 
 _TRACK_TYPES = [t for t in ANOMALY_TYPES if t != "identity_inconsistency"]
@@ -47,6 +56,7 @@ def initialise_state(
     write_partitions(clean_pings(pings), clean_path, "ais_date")
     clean = spark.read.parquet(clean_path)
     hourly = weather_response_load(responses)
+    write_table(name_first_seen(clean, by_date=True), f"{state_dir}/names/v=0")
     flags = flagged_events(clean, prepare_ports(ports), hourly)
     return publish_version(spark, flags, f"{state_dir}/flags", 0, note="")
 
@@ -106,8 +116,22 @@ def incremental_anomaly_update(
     bound = F.when(F.col("anomaly_type") == F.lit("dark_gap"), F.col("a_ts")).otherwise(F.col("p_ts"))
     redo = rule_flags(track, ports_p, hourly, _TRACK_TYPES).join(cut, "MMSI").where(
         F.col("a_ts").isNull() | (F.col("event_ts") >= bound)).drop("a_ts", "p_ts")
-    redo = redo.unionByName(rule_flags(vessels, ports_p, hourly, ["identity_inconsistency"]))
-    redo = locate_flags(redo, ports_p)
+    # Names: the per-date first-seen table is rebuilt for the touched dates only,
+    # and identity flags of the affected vessels come from that small table.
+    version = current_version(spark, flags_dir) + 1
+    names_prev = spark.read.parquet(f"{state_dir}/names/v={version - 1}")
+    touched_clean = clean.join(F.broadcast(dates), F.to_date(clean["BaseDateTime"]) == dates["ais_date"], "left_semi")
+    names = names_prev.join(F.broadcast(dates), "ais_date", "left_anti").unionByName(
+        name_first_seen(touched_clean, by_date=True))
+    write_table(names, f"{state_dir}/names/v={version}")
+    names = spark.read.parquet(f"{state_dir}/names/v={version}")
+    vessel_names = names.join(first_new, "MMSI", "left_semi").groupBy("MMSI", "VesselName").agg(
+        F.min("first").alias("first"))
+    identity = identity_from_first_seen(vessel_names).select(
+        F.lit("identity_inconsistency").alias("anomaly_type"), "MMSI", "event_ts",
+        F.lit(None).cast("timestamp_ntz").alias("end_ts"), "LAT", "LON", "VesselType",
+        F.to_json(F.struct("n_names", "names")).alias("context"))
+    redo = locate_flags(redo.unionByName(identity), ports_p)
 
     old = read_version(spark, flags_dir)
     marked = old.join(cut.withColumn("_hit", F.lit(True)), "MMSI", "left")
@@ -117,7 +141,6 @@ def incremental_anomaly_update(
         | (F.col("event_ts") >= bound)
     )
     kept = marked.where(~drop).select(*old.columns)
-    version = current_version(spark, flags_dir) + 1
     note = ",".join(sorted(applied | set(todo)))
     out = publish_version(spark, kept.unionByName(redo.select(*old.columns)), flags_dir, version, note=note)
     cut.unpersist()
