@@ -25,6 +25,8 @@ version.  A run stopped at any point is simply run again.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,15 +103,23 @@ def incremental_anomaly_update(
     dates = new_valid.select(F.to_date("BaseDateTime").alias("ais_date")).distinct()
     touched = all_pings.join(F.broadcast(dates), F.to_date(all_pings["BaseDateTime"]) == dates["ais_date"], "left_semi")
     write_partitions(clean_pings(touched), f"{state_dir}/clean", "ais_date")
-    clean = spark.read.parquet(f"{state_dir}/clean").select(*AIS_COLUMNS)
+    stored = spark.read.parquet(f"{state_dir}/clean")
+    clean = stored.select(*AIS_COLUMNS)
 
-    first_new = new_valid.groupBy("MMSI").agg(F.min("BaseDateTime").alias("t_new"))
+    first_new = new_valid.groupBy("MMSI").agg(F.min("BaseDateTime").alias("t_new")).cache()
     vessels = clean.join(first_new, "MMSI", "left_semi")
-    cut = _cut_points(vessels, first_new, gap_s, lookback_s).cache()
+    # Date partitions that can hold a recent break: a partition filter, so only they are read.
+    earliest_new = first_new.agg(F.min("t_new")).first()[0]
+    recent_from = (earliest_new - dt.timedelta(seconds=lookback_s)).date()
+    recent = stored.where(F.col("ais_date") >= F.lit(recent_from)).select(*AIS_COLUMNS).join(
+        first_new, "MMSI", "left_semi")
+    cut = _cut_points(vessels, recent, first_new, gap_s, lookback_s).cache()
 
     ports_p = prepare_ports(ports)
     hourly = weather_response_load(responses)
-    track = vessels.join(cut, "MMSI").where(
+    # The recomputed stretch starts at each vessel's cut; only dates from the earliest cut are read.
+    stretch_from = cut.agg(F.min(F.coalesce("a_ts", "p_ts"))).first()[0].date()
+    track = stored.where(F.col("ais_date") >= F.lit(stretch_from)).select(*AIS_COLUMNS).join(cut, "MMSI").where(
         F.col("a_ts").isNull() | (F.col("BaseDateTime") >= F.col("a_ts"))).select(*AIS_COLUMNS)
     # Gaps are placed at the earlier ping, so they are final before the ping
     # preceding the break; every other track rule is final before the break.
@@ -144,16 +154,19 @@ def incremental_anomaly_update(
     note = ",".join(sorted(applied | set(todo)))
     out = publish_version(spark, kept.unionByName(redo.select(*old.columns)), flags_dir, version, note=note)
     cut.unpersist()
+    first_new.unpersist()
     return out
 
 
-def _cut_points(vessels: DataFrame, first_new: DataFrame, gap_s: int, lookback_s: int) -> DataFrame:
+def _cut_points(vessels: DataFrame, recent_rows: DataFrame, first_new: DataFrame, gap_s: int,
+                lookback_s: int) -> DataFrame:
     """Per affected vessel: ``p_ts``, its last track break at or before its first new ping, and
     ``a_ts``, the ping before that break (both null when the break is the track's first ping).
 
-    The break is searched among the pings of the last ``lookback_s`` seconds
-    before the first new ping; only vessels without a break there are
-    searched over their whole history.
+    The break is searched among ``recent_rows`` (pings of the date partitions
+    that can lie within ``lookback_s`` seconds before the first new ping);
+    only vessels without a break there are searched over their whole history
+    in ``vessels``.
     """
     def breaks(pings: DataFrame, need_prev: bool) -> DataFrame:
         t = with_neighbours(pings.select("MMSI", "BaseDateTime", "LAT", "LON"), [], bucket_s=3600)
@@ -168,9 +181,9 @@ def _cut_points(vessels: DataFrame, first_new: DataFrame, gap_s: int, lookback_s
                      F.col("BaseDateTime")).alias("c"),
         ).select("MMSI", "c.p_ts", "c.a_ts")
 
-    recent = vessels.join(first_new, "MMSI").where(
+    recent = recent_rows.join(first_new, "MMSI").where(
         F.col("BaseDateTime") >= F.col("t_new") - F.make_interval(secs=F.lit(lookback_s))
-    ).select(*vessels.columns)
+    ).select(*recent_rows.columns)
     found = breaks(recent, need_prev=True).cache()
     rest = first_new.join(found, "MMSI", "left_anti")
     full = breaks(vessels.join(rest, "MMSI", "left_semi"), need_prev=False)
