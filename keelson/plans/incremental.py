@@ -39,7 +39,6 @@ from keelson.operators.weather import weather_response_load
 from keelson.plans.ingest import daily_ais_ingest, read_pings
 from keelson.plans.storage import (
     current_version,
-    path_exists,
     publish_version,
     read_version,
     write_partitions,
@@ -188,8 +187,3 @@ def _cut_points(vessels: DataFrame, recent_rows: DataFrame, first_new: DataFrame
     rest = first_new.join(found, "MMSI", "left_anti")
     full = breaks(vessels.join(rest, "MMSI", "left_semi"), need_prev=False)
     return found.unionByName(full)
-
-
-def flags_path_exists(spark: SparkSession, state_dir: str) -> bool:
-    """Whether a flags table has been initialised under ``state_dir``."""
-    return path_exists(spark, f"{state_dir}/flags/_versions")
