@@ -83,3 +83,16 @@ def test_incremental_update_equals_full_recomputation(spark, sf0001):
                              W.weather_response_load(T.weather_responses(spark, d)))
     assert first.exceptAll(full).count() == 0 and full.exceptAll(first).count() == 0
     assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
+
+
+def test_ledger_rows_appended_by_a_load(spark, sf0001):
+    out = _fresh()
+    log = T.load_log(spark, sf0001)
+    before = log.agg(F.max("load_id")).first()[0]
+    ingest.daily_ais_ingest(spark, T.ais_csv_lines(spark, sf0001), log, out)
+    new = spark.read.parquet(f"{out}/load_log").where(F.col("load_id") > before).orderBy("load_id").collect()
+    assert [r["status"] for r in new] == ["started", "started", "complete", "complete"]
+    assert [r["load_id"] for r in new] == list(range(before + 1, before + 5))
+    done = [r for r in new if r["status"] == "complete"]
+    assert all(r["rows_loaded"] > 0 and r["finished_at"] is not None for r in done)
+    assert all(r["archive_name"] == f"AIS_{r['ais_date']:%Y_%m_%d}.zip" for r in new)
