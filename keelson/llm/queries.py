@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm.decontaminate import find_benchmark_text, n_hit
+from keelson.llm.language import identify_language, train_on
 from keelson.llm.line_dedup import drop_common_lines
+from keelson.llm.mixing import mix_sources
+from keelson.llm.near_duplicates import near_duplicates
 from keelson.llm.secrets import BASE_KINDS, find_secrets, spans_text
+from keelson.llm.vector_search import nearest_vectors
 from keelson.sources.tables import read_table
 
 
@@ -49,3 +53,35 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return find_secrets(docs).select(
         "doc_id", *counts, F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans")
     )
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, its language as told by a network trained on three quarters of the labelled documents."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    model = train_on(docs.where(~held_out))
+    return identify_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"
+    )
+
+
+def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one, by cosine."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0")).withColumnRenamed("id", "vec_id")
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents, repeated so that small sources gain weight, in random order."""
+    return mix_sources(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the group of documents that share four fifths of its four-word shingles, and whether it stays."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return near_duplicates(docs, shingle=4).select(
+        F.col("id").alias("doc_id"),
+        "n_shingles",
+        F.col("component").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"),
+    )
