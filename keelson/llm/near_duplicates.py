@@ -46,11 +46,10 @@ def sketch(text: Column, shingle: int) -> Column:
     @F.pandas_udf("n: bigint, set1: bigint, set2: bigint, path: binary, signature: binary")
     def of(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for i in range(0, len(texts), 500):
-            for s in shingle_sets(texts.iloc[i : i + 500].tolist(), shingle):
-                least = _minwise(s)
-                whole = [int(mix(s ^ np.uint64(k)).sum(dtype=np.uint64).astype(np.int64)) for k in (1, 2)]
-                rows.append((len(s), *whole, least[:VALUES].tobytes(), (least >> np.uint32(9)).astype(np.uint8).tobytes()))
+        for s in shingle_sets(texts.tolist(), shingle):
+            least = _minwise(s)
+            whole = [int(mix(s ^ np.uint64(k)).sum(dtype=np.uint64).astype(np.int64)) for k in (1, 2)]
+            rows.append((len(s), *whole, least[:VALUES].tobytes(), (least >> np.uint32(9)).astype(np.uint8).tobytes()))
         return pd.DataFrame(rows, columns=["n", "set1", "set2", "path", "signature"])
 
     return of(text.cast("binary"))

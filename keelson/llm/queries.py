@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.decontaminate import find_benchmark_text, n_hit
 from keelson.llm.language import identify_language, train_on
+from keelson.llm.licenses import find_licenses
 from keelson.llm.line_dedup import drop_common_lines
 from keelson.llm.mixing import mix_sources
 from keelson.llm.near_duplicates import near_duplicates
@@ -85,3 +86,14 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"),
     )
+
+
+def license_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, the license statements it holds and where they stand."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    return find_licenses(docs).select(
+        "doc_id",
+        F.size("licenses").cast("long").alias("n_statements"),
+        F.array_join(F.array_sort(F.array_distinct("licenses.license")), ",").alias("licenses"),
+        F.array_join(F.transform("licenses", lambda s: F.concat_ws(":", s["license"], s["start"], s["end"])), ",").alias("spans"),
+    )

@@ -6,6 +6,7 @@ on all bytes of a batch at once, so its cost per document is small.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -37,6 +38,18 @@ def _powers(n: int) -> np.ndarray:
     return out[:n]
 
 
+def in_slices(texts: list[bytes | None], most: int = 1_000_000) -> Iterator[list[bytes | None]]:
+    """``texts`` in runs of about ``most`` bytes, since hashing takes some 40 bytes for each byte of text."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text or b"")
+        if size >= most:
+            yield texts[first : i + 1]
+            first, size = i + 1, 0
+    if first < len(texts):
+        yield texts[first:]
+
+
 def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """(hash of each word of all texts in order, number of words of each text)."""
     data = np.frombuffer(b"\n".join([t or b"" for t in texts]).translate(_LOWER) + b"\n", np.uint8)
@@ -54,24 +67,26 @@ def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.add.reduceat(values, np.cumsum(length) - length) + length.astype(_U)), counts
 
 
-def shingle_sets(texts: list[bytes | None], size: int) -> list[np.ndarray]:
+def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` words from each word on; the last ``size`` - 1 have no meaning."""
+    joined = np.zeros(len(words), _U)
+    for k in range(min(size, len(words))):
+        joined[: len(words) - k] += mix(words[k:] + _U(k + 1)) * _U(2 * k + 3)
+    return mix(joined)
+
+
+def shingle_sets(texts: list[bytes | None], size: int) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of ``size`` consecutive words of each text.
 
     A text of fewer words has its whole word sequence as its only shingle, one
     without words has none.
     """
-    words, counts = word_hashes(texts)
-    joined = np.zeros(len(words), _U)
-    for k in range(size):
-        joined[: len(words) - k] += mix(words[k:] + _U(k + 1)) * _U(2 * k + 3)
-    joined = mix(joined)
-    out, at = [], 0
-    for n in counts:
-        if n >= size:
-            out.append(np.unique(joined[at : at + n - size + 1]))
-        elif n:
-            out.append(mix(np.array([sum(int(w) * (2 * i + 3) for i, w in enumerate(words[at : at + n])) % 2**64], _U) + _U(n)))
-        else:
-            out.append(np.zeros(0, _U))
-        at += n
-    return out
+    for some in in_slices(texts):
+        words, counts = word_hashes(some)
+        joined, at = shingle_hashes(words, size), 0
+        for n in counts:
+            if n >= size:
+                yield np.unique(joined[at : at + n - size + 1])
+            else:
+                yield shingle_hashes(words[at : at + n], size)[:1]
+            at += n
