@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelson.llm import html_text
 from keelson.llm.decontaminate import find_benchmark_text, n_hit
+from keelson.llm.html_text import extract_text
 from keelson.llm.language import identify_language, train_on
 from keelson.llm.licenses import find_licenses
 from keelson.llm.line_dedup import drop_common_lines
 from keelson.llm.mixing import mix_sources
 from keelson.llm.near_duplicates import near_duplicates
+from keelson.llm.repeats import remove_repeats
 from keelson.llm.secrets import BASE_KINDS, find_secrets, spans_text
 from keelson.llm.vector_search import nearest_vectors
 from keelson.sources.tables import read_table
@@ -97,3 +100,25 @@ def license_statements(spark: SparkSession, base_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct("licenses.license")), ",").alias("licenses"),
         F.array_join(F.transform("licenses", lambda s: F.concat_ws(":", s["license"], s["start"], s["end"])), ",").alias("spans"),
     )
+
+
+def repeated_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, how much of it repeats elsewhere in passages of 200 bytes or more, and a digest of the rest."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_repeats(docs).select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per web page, its article without menus, adverts, comments and markup."""
+    pages = read_table(spark, base_dir, "pages")
+    text = F.coalesce("main_text", F.lit(""))
+    return extract_text(pages, html_text.train_on(pages)).select(
+        "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
+    )
