@@ -76,23 +76,24 @@ def mix_sources(
     repetition_rates(docs, text, source, weights, size).write.parquet(path)
     rates = spark.read.parquet(path)
 
-    row = [F.lit(seed), F.col(id), F.xxhash64(text)]
+    # The state carries the document's hash, so that its text is hashed once and not for each comparison.
+    start = F.struct(F.xxhash64(F.lit(seed), F.col(id), F.col(text)).alias("row"), F.lit(0).alias("n"))
 
-    def draw(part: Column) -> Column:
-        uniform = F.shiftrightunsigned(F.xxhash64(*row, part), 11) / float(2**53)
-        return F.size(F.filter("sums", lambda s: s <= uniform))
+    def draw(state: Column, part: Column) -> Column:
+        uniform = F.shiftrightunsigned(F.xxhash64(state["row"], part), 11) / float(2**53)
+        n = state["n"] + F.size(F.filter("sums", lambda s: s <= uniform))
+        return F.struct(state["row"].alias("row"), n.alias("n"))
 
-    count = F.aggregate(F.sequence(F.lit(1), F.col("parts")), F.lit(0), lambda n, part: n + draw(part))
+    drawn = F.aggregate(F.sequence(F.lit(1), F.col("parts")), start, draw)
     columns = [c for c in docs.columns if c != "copy"]
-    place = F.xxhash64(F.lit("place"), *row, F.col("copy"))
+    copies = F.when(F.col("_drawn.n") > 0, F.sequence(F.lit(1), F.col("_drawn.n")))
     return (
         docs.select(*columns)
         .join(rates, F.col(source).eqNullSafe(F.col("_source")))
-        .withColumn("_count", count)
-        .where("_count > 0")
-        .select(*columns, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("copy"))
-        .withColumn("_place", place)
+        .withColumn("_drawn", drawn)
+        .select(*columns, F.col("_drawn.row").alias("_row"), F.explode(copies).alias("copy"))
+        .withColumn("_place", F.xxhash64(F.lit("place"), "_row", "copy"))
         .repartition("_place")
         .sortWithinPartitions("_place")
-        .drop("_place")
+        .select(*columns, "copy")
     )
