@@ -237,10 +237,10 @@ def decode(elements: list[Element], odds: np.ndarray) -> list[bool]:
 
 def train_on(pages: DataFrame, page: str = "html", most: int = 400, longest: int = 100_000) -> BoostedTrees | None:
     """Trees trained on at most ``most`` pages that mark their article, each of at most ``longest`` characters."""
-    rows = (
-        pages.where((F.length(page) <= longest) & F.col(page).rlike(r"(?i)<(article|main)\b|articleBody|role=.?main"))
-        .select(F.col(page).alias("page")).orderBy(F.xxhash64("page")).limit(most).collect()
-    )
+    marked = pages.where((F.length(page) <= longest) & F.col(page).rlike(r"(?i)<(article|main)\b|articleBody|role=.?main"))
+    # Chosen by hash first, so that only the chosen pages travel.
+    chosen = [r[0] for r in marked.select(F.xxhash64(page).alias("h")).distinct().orderBy("h").limit(most).collect()]
+    rows = marked.where(F.xxhash64(page).isin(chosen)).select(F.col(page).alias("page")).distinct().orderBy("page").collect()
     x, y = [], []
     for number, row in enumerate(rows):
         elements, _ = parse(row.page)
