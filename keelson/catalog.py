@@ -32,6 +32,11 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(C.clean_pings(T.ais_pings(spark, base_dir)))
 
 
+def _keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    # Vessel, time and position of the clean pings: for jobs that need no more, nothing else is read.
+    return C.valid_pings(T.ais_pings(spark, base_dir)).select("MMSI", "BaseDateTime", "LAT", "LON").distinct()
+
+
 def _ports(spark: SparkSession, base_dir: str) -> DataFrame:
     return PO.prepare_ports(T.ports(spark, base_dir))
 
@@ -256,7 +261,7 @@ def port_context_effect(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mmsi_position_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vessel ids reported more than 1 km apart in the same second."""
-    return R.mmsi_position_conflicts(_clean(spark, base_dir))
+    return R.mmsi_position_conflicts(_keys(spark, base_dir))
 
 
 def vessel_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -266,12 +271,12 @@ def vessel_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def traffic_density_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pings and distinct vessels per day and 0.25-degree cell."""
-    return R.traffic_density_grid(_clean(spark, base_dir))
+    return R.traffic_density_grid(_keys(spark, base_dir))
 
 
 def approx_distinct_vessels_per_cell(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct vessels per day and cell."""
-    return R.approx_distinct_vessels_per_cell(_clean(spark, base_dir))
+    return R.approx_distinct_vessels_per_cell(_keys(spark, base_dir))
 
 
 def approx_speed_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -287,7 +292,7 @@ def ship_to_ship(spark: SparkSession, base_dir: str) -> DataFrame:
 def rendezvous_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of vessels linked by chains of meetings."""
     pairs = materialize(ship_to_ship(spark, base_dir))
-    return M.rendezvous_groups(spark, pairs)
+    return M.rendezvous_groups(pairs)
 
 
 # Weather ---------------------------------------------------------------------------
@@ -315,7 +320,7 @@ def weather_response_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weather_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct (rounded hour, cell) keys of clean pings."""
-    return W.weather_cells(_clean(spark, base_dir))
+    return W.weather_cells(_keys(spark, base_dir))
 
 
 def join_weather(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -335,7 +340,7 @@ def dark_gaps_weather(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pending_weather_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weather requests visited by clean pings without an accepted response."""
-    return W.pending_weather_requests(_clean(spark, base_dir), T.weather_responses(spark, base_dir))
+    return W.pending_weather_requests(_keys(spark, base_dir), T.weather_responses(spark, base_dir))
 
 
 # Flags and reports ------------------------------------------------------------------

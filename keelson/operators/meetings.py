@@ -11,11 +11,12 @@ once, and only runs close in space and time are ever compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.geo import circle_cells, haversine_km
 from keelson.functions.timekeys import seconds_between, time_bucket
+from keelson.operators.components import connected_components
 from keelson.operators.ports import point_cell
 from keelson.operators.rules import STS_MAX_KM, STS_MIN_OVERLAP_S
 
@@ -67,35 +68,12 @@ def ship_to_ship(
     )
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """(vertex, component) with the smallest vertex id as component, by label propagation.
-
-    ``edges`` has columns (src, dst).  Each round sends every vertex the
-    smallest label among its neighbours; it stops when no label changes.
-    The labels are checkpointed each round into the session's checkpoint
-    folder, so lineage stays short and a lost executor costs one round.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_iterations):
-        sent = both.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
-        new = sent.unionByName(labels).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old"))
-        if changed.limit(1).count() == 0:
-            return new
-        labels = new
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-
-
-def rendezvous_groups(spark: SparkSession, pairs: DataFrame) -> DataFrame:
+def rendezvous_groups(pairs: DataFrame) -> DataFrame:
     """Vessels linked by chains of meetings: group id (smallest MMSI), size and meetings."""
-    edges = pairs.select(F.col("mmsi_a").alias("src"), F.col("mmsi_b").alias("dst"))
-    comp = connected_components(spark, edges)
-    sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    meetings = pairs.join(comp.withColumnRenamed("v", "mmsi_a"), "mmsi_a").groupBy("label").agg(
+    groups = connected_components(pairs, "mmsi_a", "mmsi_b")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    meetings = pairs.join(groups.withColumnRenamed("node", "mmsi_a"), "mmsi_a").groupBy("component").agg(
         F.count(F.lit(1)).alias("n_meetings"))
-    return comp.join(sizes, "label").join(meetings, "label").select(
-        F.col("v").alias("MMSI"), F.col("label").alias("group_id"),
-        F.col("group_size").cast("bigint"), F.col("n_meetings").cast("bigint"),
+    return groups.join(sizes, "component").join(meetings, "component").select(
+        F.col("node").alias("MMSI"), F.col("component").alias("group_id"), "group_size", "n_meetings",
     )

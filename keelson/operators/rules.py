@@ -358,12 +358,13 @@ def approx_speed_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame
 
 def port_context_effect(clean: DataFrame, prepared_ports: DataFrame) -> DataFrame:
     """Loitering runs and vessels with and without the port-proximity test."""
-    with_test = loitering(clean, prepared_ports).select(F.lit("with_port_test").alias("variant"), "MMSI")
-    without = loitering(clean, prepared_ports, use_ports=False).select(
-        F.lit("without_port_test").alias("variant"), "MMSI")
-    return with_test.unionByName(without).groupBy("variant").agg(
-        F.count(F.lit(1)).alias("n_events"), F.countDistinct("MMSI").alias("n_vessels")
-    )
+    def totals(variant: str, events: DataFrame) -> DataFrame:
+        # Without grouping, a variant has its row even when it has no events.
+        return events.agg(F.count(F.lit(1)).alias("n_events"), F.countDistinct("MMSI").alias("n_vessels")).select(
+            F.lit(variant).alias("variant"), "n_events", "n_vessels")
+
+    return totals("with_port_test", loitering(clean, prepared_ports)).unionByName(
+        totals("without_port_test", loitering(clean, prepared_ports, use_ports=False)))
 
 
 __all__ = [

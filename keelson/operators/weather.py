@@ -25,7 +25,8 @@ HIGH_WIND_KMH = 50.0
 # ... or visibility of at most this many metres.
 LOW_VISIBILITY_M = 1000.0
 
-_BODY_SCHEMA = "struct<hourly: map<string, array<string>>, hourly_units: map<string, string>>"
+# Each hourly entry stays JSON text at first: one that is not an array then spoils no other.
+_BODY_SCHEMA = "struct<hourly: map<string, string>, hourly_units: map<string, string>>"
 
 
 def parsed(responses: DataFrame) -> DataFrame:
@@ -37,11 +38,12 @@ def parsed(responses: DataFrame) -> DataFrame:
     """
     j = responses.select("*", F.from_json(F.col("body"), _BODY_SCHEMA).alias("_j"))
     hourly = F.col("_j.hourly")
-    raw_values = F.try_element_at(hourly, F.col("variable"))
+    raw_values = F.from_json(F.try_element_at(hourly, F.col("variable")), "array<string>")
+    times = F.from_json(F.try_element_at(hourly, F.lit("time")), "array<string>")
     fields = j.select(
         *responses.columns,
-        F.coalesce(F.try_element_at(hourly, F.lit("time")), F.array().cast("array<string>")).alias("times"),
-        F.coalesce(raw_values.cast("array<double>"), F.array().cast("array<double>")).alias("values"),
+        F.coalesce(times, F.array().cast("array<string>")).alias("times"),
+        F.coalesce(F.transform(raw_values, lambda v: v.try_cast("double")), F.array().cast("array<double>")).alias("values"),
         raw_values.isNotNull().alias("has_values"),
         F.coalesce(F.try_element_at(F.col("_j.hourly_units"), F.col("variable")), F.lit("not returned")).alias("unit"),
     )
@@ -139,7 +141,7 @@ def weather_response_load(responses: DataFrame) -> DataFrame:
         "values",
     ).select(
         "variable", "cell_lat", "cell_lon", "fetched_at", "response_id",
-        F.col("time").cast("timestamp_ntz").alias("hour_ts"),
+        F.col("time").try_cast("timestamp_ntz").alias("hour_ts"),
         F.try_element_at(F.col("values"), (F.col("i") + 1).cast("int")).alias("value"),
     ).where(F.col("hour_ts").isNotNull())
     # Overlapping requests for one cell may cover an hour twice: the latest response wins.

@@ -94,11 +94,11 @@ def incremental_anomaly_update(
     applied = _applied_days(spark, flags_dir)
     todo = sorted(loaded - applied)
     new_rows = ingested.where(F.date_format("ais_date", "yyyy-MM-dd").isin(todo)).select(*AIS_COLUMNS)
-    if not todo or new_rows.isEmpty():
+    new_valid = valid_pings(new_rows)
+    if not todo or new_valid.isEmpty():  # days without a valid ping change no flag
         return read_version(spark, flags_dir)
 
     all_pings = base_pings.select(*AIS_COLUMNS).unionByName(read_pings(spark, f"{state_dir}/ingest/pings").select(*AIS_COLUMNS))
-    new_valid = valid_pings(new_rows)
     dates = new_valid.select(F.to_date("BaseDateTime").alias("ais_date")).distinct()
     touched = all_pings.join(F.broadcast(dates), F.to_date(all_pings["BaseDateTime"]) == dates["ais_date"], "left_semi")
     write_partitions(clean_pings(touched), f"{state_dir}/clean", "ais_date")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelson.operators.profile import ais_profile_report
-from keelson.plans.storage import path_exists, write_partitions
+from keelson.plans.storage import is_written, path_exists, write_partitions
 from keelson.schemas import AIS_COLUMNS
 from keelson.sources.landing import file_day, landing_days, landing_pings, parse_lines
 
@@ -46,8 +46,8 @@ def pending_days(load_log: DataFrame, start_date: str, end_date: str) -> DataFra
 
 
 def _ledger(spark: SparkSession, ledger_path: str, seed: DataFrame) -> DataFrame:
-    if not path_exists(spark, ledger_path):
-        seed.select(*[c.split(" ")[0] for c in LEDGER_SCHEMA.split(", ")]).write.parquet(ledger_path)
+    if not is_written(spark, ledger_path):
+        seed.select(*[c.split(" ")[0] for c in LEDGER_SCHEMA.split(", ")]).write.mode("overwrite").parquet(ledger_path)
     return spark.read.parquet(ledger_path)
 
 
@@ -103,7 +103,10 @@ def daily_ais_ingest(
     good = parsed.where(F.col("reason").isNull()).select(*AIS_COLUMNS, file_day(F.col("path")).alias("ais_date"))
     bad = parsed.where(F.col("reason").isNotNull()).select(
         "path", "line_no", "line", "reason", file_day(F.col("path")).alias("ais_date"))
-    write_partitions(bad, f"{out_dir}/quarantine", "ais_date")
+    # Lines of files whose path names no day belong to no load; they are set aside with every run.
+    undated = lines.where(file_day(F.col("path")).isNull()).select(
+        "path", "line_no", "line", F.lit("no_day").alias("reason"), F.lit(None).cast("date").alias("ais_date"))
+    write_partitions(bad.unionByName(undated), f"{out_dir}/quarantine", "ais_date")
     write_partitions(good, f"{out_dir}/pings", "ais_date")
     pings = read_pings(spark, f"{out_dir}/pings")
     counts = pings.join(F.broadcast(todo), "ais_date", "left_semi").groupBy("ais_date").agg(

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelson.operators.clean import clean_pings, valid_pings
 from keelson.operators.rules import GAP_S, dark_gaps
-from keelson.plans.storage import path_exists
+from keelson.plans.storage import folder_names, is_written, path_exists
 from keelson.schemas import AIS_COLUMNS, AIS_SCHEMA
 
 ALERT_SCHEMA = (
@@ -138,8 +138,9 @@ def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     root = f"{out_dir}/alerts"
     if not path_exists(spark, root):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    versions = spark.read.schema(ALERT_SCHEMA + ", v bigint").parquet(root).select("v").distinct()
-    done = [r["v"] for r in versions.collect() if path_exists(spark, f"{root}/v={r['v']}/_SUCCESS")]
+    # From the folders' names, since the newest version may hold no alert at all.
+    versions = [int(name.removeprefix("v=")) for name in folder_names(spark, root) if name.startswith("v=")]
+    done = [v for v in versions if is_written(spark, f"{root}/v={v}")]
     if not done:
         return spark.createDataFrame([], ALERT_SCHEMA)
     return _version(spark, root, max(done), ALERT_SCHEMA)

@@ -89,6 +89,6 @@ def ts(s):
 def test_rendezvous_groups_components(spark):
     from keelson.operators.meetings import rendezvous_groups
     pairs = spark.createDataFrame([(1, 2), (2, 3), (10, 11)], "mmsi_a bigint, mmsi_b bigint")
-    got = {r["MMSI"]: (r["group_id"], r["group_size"], r["n_meetings"]) for r in rendezvous_groups(spark, pairs).collect()}
+    got = {r["MMSI"]: (r["group_id"], r["group_size"], r["n_meetings"]) for r in rendezvous_groups(pairs).collect()}
     assert got == {1: (1, 3, 2), 2: (1, 3, 2), 3: (1, 3, 2), 10: (10, 2, 1), 11: (10, 2, 1)}
     assert F is not None

@@ -59,3 +59,14 @@ def test_round_to_hour_half_up(spark):
                                "ts timestamp_ntz")
     got = [r[0] for r in df.select(round_to_hour(df["ts"])).collect()]
     assert got == [dt.datetime(2024, 1, 15, 23, 0), dt.datetime(2024, 1, 16, 0, 0)]
+
+
+def test_odd_values_spoil_only_themselves(spark):
+    # A made-up response: a text entry beside the arrays, a bad value and a bad time.
+    body = ('{"hourly": {"time": ["2024-01-08T00:00", "T99:00"], "windspeed_10m": ["n/a", 5.5], "model": "x"}}')
+    row = (1, "archive", "windspeed_10m", 10.125, 20.125, "2024-01-08", "2024-01-08", 200, body)
+    responses = spark.createDataFrame(
+        [row], "response_id long, source string, variable string, req_latitude double, req_longitude double, "
+               "req_start_date string, req_end_date string, http_status int, body string")
+    got = [(r["time"], r["value"]) for r in W.parse_weather(responses).orderBy("position").collect()]
+    assert got == [("2024-01-08T00:00", None), ("T99:00", 5.5)]
