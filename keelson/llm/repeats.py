@@ -62,17 +62,17 @@ def _sliding(least_or_most: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
-def find_anchors(texts: list[bytes | None], length: int) -> list[list[dict]]:
-    """Anchors (at, gram, context) of each text.
+def find_anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """Anchors of some texts, as arrays (number of the text, at, gram, context).
 
     ``gram`` is the hash of the bytes at the anchor, ``context`` that of all
     windows of ``length`` bytes that hold them.
     """
-    data = np.frombuffer(b"".join(t or b"" for t in texts), np.uint8)
-    sizes = np.array([len(t or b"") for t in texts])
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    sizes = np.array([len(t) for t in texts])
     ends = np.cumsum(sizes)
     if len(data) < length:
-        return [[] for _ in texts]
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     hashes, width = _Hasher(data), length - GRAM + 1
     grams = np.maximum(hashes.of(slice(0, len(data) - GRAM + 1), slice(GRAM, None)), _U(1))
     least = _sliding(np.minimum, grams, width)
@@ -85,23 +85,25 @@ def find_anchors(texts: list[bytes | None], length: int) -> list[list[dict]]:
     first, last = (ends - sizes)[text], ends[text]
     left, right = np.maximum(first, at - (length - GRAM)), np.minimum(last, at + length)
     context = mix(hashes.of(left, right) + (at - left).astype(_U) * _U(1024) + (right - at).astype(_U))
-    columns = (at - first).tolist(), grams[at].astype(np.int64).tolist(), context.astype(np.int64).tolist()
-    rows = [{"at": a, "gram": g, "context": c} for a, g, c in zip(*columns, strict=True)]
-    cuts = np.searchsorted(text, np.arange(len(texts) + 1))
-    return [rows[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return text, at - first, grams[at].view(np.int64), context.view(np.int64)
 
 
-def _anchors(length: int):
-    @F.pandas_udf("array<struct<at: int, gram: bigint, context: bigint>>")
-    def anchors(texts: pd.Series) -> pd.Series:
-        return pd.Series([rows for some in in_slices(texts.tolist()) for rows in find_anchors(some, length)], dtype=object)
-
-    return anchors
+def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Rows (key, at, gram, context) for rows (key, text)."""
+    for batch in batches:
+        keys = batch.column("key").to_numpy()
+        for texts in in_slices(batch.column("text").to_pylist()):
+            text, at, gram, context = find_anchors(texts, length)
+            columns = [pa.array(keys[text]), pa.array(at.astype(np.int32)), pa.array(gram), pa.array(context)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "at", "gram", "context"])
+            keys = keys[len(texts) :]
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
     """Length of the longest common prefix."""
     same, differ = 0, min(len(a), len(b)) + 1
+    if a[: differ - 1] == b[: differ - 1]:
+        return differ - 1
     while differ - same > 1:
         middle = (same + differ) // 2
         if a[same:middle] == b[same:middle]:
@@ -130,18 +132,32 @@ def reach(lefts: list[bytes], rights: list[bytes], length: int) -> list[tuple[in
     """How far (left, right) each suffix lies in repeats of ``length`` or more bytes; (0, 0) if in none.
 
     ``rights`` are the suffixes in order, ``lefts`` what stands before them,
-    backwards.  In an interval sorted by what stands to the left, a suffix
-    agrees longest with a neighbour; where neighbours differ, a repeat is
-    maximal.
+    backwards.  Among the suffixes of an interval, sorted by what stands to the
+    left, each agrees longest with a neighbour; where neighbours differ, a
+    repeat is maximal.
     """
-    out = [(0, 0)] * len(rights)
-    for depth, first, last in prefix_intervals([common_prefix(a, b) for a, b in zip(rights, rights[1:], strict=False)]):
-        order = sorted(range(first, last + 1), key=lefts.__getitem__)
-        shared = [0, *(common_prefix(lefts[a], lefts[b]) for a, b in zip(order, order[1:], strict=False)), 0]
-        for place, x in enumerate(order):
+    n, out = len(rights), [(0, 0)] * len(rights)
+    after = [0, *(common_prefix(a, b) for a, b in zip(rights, rights[1:], strict=False)), 0]
+    order = sorted(range(n), key=lefts.__getitem__)
+    before = [0, *(common_prefix(lefts[a], lefts[b]) for a, b in zip(order, order[1:], strict=False)), 0]
+    most = [0] * n
+    for place, x in enumerate(order):
+        most[x] = max(before[place], before[place + 1])
+    # A suffix is settled once no other interval can take it further.
+    settled = bytearray(most[x] + max(after[x], after[x + 1]) < length for x in range(n))
+    for depth, first, last in prefix_intervals(after[1:-1]):
+        if settled.find(0, first, last + 1) < 0:
+            continue
+        if last - first + 1 < n:
+            own = sorted(range(first, last + 1), key=lefts.__getitem__)
+            shared = [0, *(common_prefix(lefts[a], lefts[b]) for a, b in zip(own, own[1:], strict=False)), 0]
+        else:
+            own, shared = order, before
+        for place, x in enumerate(own):
             left = max(shared[place], shared[place + 1])
-            if left + depth >= length:
+            if not settled[x] and left + depth >= length:
                 out[x] = max(out[x][0], left), max(out[x][1], depth)
+                settled[x] = left == most[x]
     return out
 
 
@@ -162,12 +178,16 @@ def _scan(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
     for some in batches:
-        out = []
-        for side, *row in zip(*(some.column(c).to_pylist() for c in ("side", "gram", "context", "left", "right")), strict=True):
-            if (side, row[0]) != group:
+        out, side, gram = [], some.column("side").to_numpy(), some.column("gram").to_numpy()
+        cuts = np.flatnonzero((side[1:] != side[:-1]) | (gram[1:] != gram[:-1])) + 1
+        columns = [some.column(c).to_pylist() for c in names[:2] + ["left", "right"]]
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(side)], strict=True):
+            if start == end:
+                continue
+            if (key := (side[start], gram[start])) != group:
                 out += finish()
-                group, rows = (side, row[0]), []
-            rows.append(row)
+                group, rows = key, []
+            rows += zip(*(c[start:end] for c in columns), strict=True)
         yield batch(out)
     yield batch(finish())
 
@@ -188,7 +208,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     texts = docs.select(
         F.coalesce(F.col(id).cast("long"), nobody).alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
     )
-    anchors = texts.select("key", F.explode(_anchors(length)("text")).alias("a")).select("key", "a.*")
+    anchors = texts.mapInArrow(lambda batches: _anchors(batches, length), "key long, at int, gram long, context long")
     repeated = (
         anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
         .where("n > 1").select("gram", (F.col("low") != F.col("high")).alias("mixed"))
