@@ -194,22 +194,22 @@ def prepare_ports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def port_proximity_flat(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each clean ping: near a port within 5 km, and the nearest."""
-    return PO.port_proximity_flat(_clean(spark, base_dir), _ports(spark, base_dir))
+    return PO.port_proximity_flat(_keys(spark, base_dir), _ports(spark, base_dir))
 
 
 def port_proximity_tiered(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each clean ping: near a port within its size radius, and the nearest in range."""
-    return PO.port_proximity_tiered(_clean(spark, base_dir), _ports(spark, base_dir))
+    return PO.port_proximity_tiered(_keys(spark, base_dir), _ports(spark, base_dir))
 
 
 def harbor_size_radius_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near pings and vessels under flat and tiered radii by matched harbor size."""
-    return PO.harbor_size_radius_coverage(_clean(spark, base_dir), _ports(spark, base_dir))
+    return PO.harbor_size_radius_coverage(_keys(spark, base_dir), _ports(spark, base_dir))
 
 
 def port_daily_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily distinct vessels and pings per port zone."""
-    return PO.port_daily_traffic(PO.port_proximity_flat(_clean(spark, base_dir), _ports(spark, base_dir)))
+    return PO.port_daily_traffic(PO.port_proximity_flat(_keys(spark, base_dir), _ports(spark, base_dir)))
 
 
 def port_index_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,6 +239,11 @@ def identity_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.identity_name_history(_clean(spark, base_dir))
 
 
+def vessel_identity_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of a vessel id's name, call sign or IMO number."""
+    return R.vessel_identity_changes(_clean(spark, base_dir))
+
+
 def loitering(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule 2: long slow runs away from ports."""
     return R.loitering(_clean(spark, base_dir), _ports(spark, base_dir))
@@ -325,12 +330,12 @@ def weather_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def join_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every clean ping with wind and visibility of its hour and cell."""
-    return W.join_weather(_clean(spark, base_dir), _hourly(spark, base_dir))
+    return W.join_weather(_keys(spark, base_dir), _hourly(spark, base_dir))
 
 
 def weather_join_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day: clean pings with wind, visibility, both and neither."""
-    return W.weather_join_coverage(W.join_weather(_clean(spark, base_dir), _hourly(spark, base_dir)))
+    return W.weather_join_coverage(W.join_weather(_keys(spark, base_dir), _hourly(spark, base_dir)))
 
 
 def dark_gaps_weather(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -338,6 +343,12 @@ def dark_gaps_weather(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.dark_gaps_weather(R.dark_gaps(_clean(spark, base_dir)), _hourly(spark, base_dir))
 
 
+def port_call_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each port call rated by the weather at arrival."""
+    calls = R.port_calls(_clean(spark, base_dir), _ports(spark, base_dir))
+    return W.port_call_weather(calls, _hourly(spark, base_dir))
+
+
 def pending_weather_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weather requests visited by clean pings without an accepted response."""
     return W.pending_weather_requests(_keys(spark, base_dir), T.weather_responses(spark, base_dir))
@@ -391,7 +402,7 @@ def vessel_anomaly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flagged_vessel_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of vessels showing each anomaly type."""
-    return FL.flagged_vessel_shares(_clean(spark, base_dir), _flags(spark, base_dir))
+    return FL.flagged_vessel_shares(_keys(spark, base_dir), _flags(spark, base_dir))
 
 
 # Landing files and loading -------------------------------------------------------------

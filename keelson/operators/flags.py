@@ -11,27 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.operators.ports import FLAT_RADIUS_KM, nearest_port, port_index
+from keelson.operators.ports import FLAT_RADIUS_KM, nearest_port
 from keelson.operators.rules import (
     dark_gaps,
     identity_inconsistency,
     loitering,
     port_passes,
+    port_tracks,
     speed_inconsistency,
-    track_pairs,
 )
 from keelson.session import materialize
-from keelson.operators.weather import VISIBILITY, WIND, weather_class, weather_keys
+from keelson.operators.weather import VISIBILITY, WIND, rate_by_weather
 from keelson.schemas import ANOMALY_TYPES, FLAG_COLUMNS
 
 
-def annotate_gap_weather(gaps: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Gaps with wind, visibility and weather class at their start (rounded hour, cell)."""
-    keyed = weather_keys(gaps, ts="event_ts")
-    j = keyed.join(hourly, ["hour_ts", "cell_lat", "cell_lon"], "left")
-    return j.drop("hour_ts", "cell_lat", "cell_lon").withColumn("weather_class", weather_class())
-
-
 def _as_flags(df: DataFrame, anomaly_type: str, context: list[str], end_ts: Column | None = None) -> DataFrame:
     return df.select(
         F.lit(anomaly_type).alias("anomaly_type"),
@@ -47,33 +40,27 @@ def rule_flags(
     prepared_ports: DataFrame,
     hourly_weather: DataFrame,
     types: list[str] | None = None,
-    index: DataFrame | None = None,
 ) -> DataFrame:
-    """Flags of the chosen rules (default: all five) before port context is attached.
-
-    ``index`` may pass a flat-radius port index shared with other steps.
-    """
+    """Flags of the chosen rules (default: all five) before port context is attached."""
     types = ANOMALY_TYPES if types is None else types
-    if index is None and ("loitering" in types or "port_pass" in types):
-        index = port_index(prepared_ports, F.lit(FLAT_RADIUS_KM))
-    pairs = None
-    if "dark_gap" in types and "speed_inconsistency" in types:
-        # Both rules read the same track neighbours: computed and checkpointed once.
-        pairs = materialize(track_pairs(clean))
+    tracks = None
+    if len(set(types) - {"identity_inconsistency"}) > 1:
+        # These rules read the same located track neighbours: computed and checkpointed once.
+        tracks = materialize(port_tracks(clean, prepared_ports))
     parts = []
     if "dark_gap" in types:
-        gaps = annotate_gap_weather(dark_gaps(clean, pairs=pairs), hourly_weather)
+        gaps = rate_by_weather(dark_gaps(clean, pairs=tracks), hourly_weather)
         parts.append(_as_flags(gaps, "dark_gap", ["gap_s", WIND, VISIBILITY, "weather_class"]))
     if "loitering" in types:
-        parts.append(_as_flags(loitering(clean, prepared_ports, index=index), "loitering", ["duration_s", "n_pings"]))
+        parts.append(_as_flags(loitering(clean, prepared_ports, tracks=tracks), "loitering", ["duration_s", "n_pings"]))
     if "speed_inconsistency" in types:
-        parts.append(_as_flags(speed_inconsistency(clean, pairs=pairs), "speed_inconsistency",
+        parts.append(_as_flags(speed_inconsistency(clean, pairs=tracks), "speed_inconsistency",
                                ["prev_ts", "prev_lat", "prev_lon", "distance_km", "elapsed_s"], end_ts=F.lit(None)))
     if "identity_inconsistency" in types:
         parts.append(_as_flags(identity_inconsistency(clean), "identity_inconsistency", ["n_names", "names"],
                                end_ts=F.lit(None)))
     if "port_pass" in types:
-        parts.append(_as_flags(port_passes(clean, prepared_ports, index=index), "port_pass",
+        parts.append(_as_flags(port_passes(clean, prepared_ports, tracks=tracks), "port_pass",
                                ["port_number", "port_name", "min_sog"]))
     flags = parts[0]
     for p in parts[1:]:
@@ -81,10 +68,9 @@ def rule_flags(
     return flags
 
 
-def locate_flags(flags: DataFrame, prepared_ports: DataFrame, radius_km: float = FLAT_RADIUS_KM,
-                 index: DataFrame | None = None) -> DataFrame:
+def locate_flags(flags: DataFrame, prepared_ports: DataFrame, radius_km: float = FLAT_RADIUS_KM) -> DataFrame:
     """Attach ``near_port`` and ``port_name`` (flat-radius port test at the event position)."""
-    located = nearest_port(flags, prepared_ports, F.lit(float(radius_km)), index=index)
+    located = nearest_port(flags, prepared_ports, F.lit(float(radius_km)))
     return located.select(
         "anomaly_type", "MMSI", "event_ts", "end_ts", "LAT", "LON", "VesselType",
         F.col("near").isNotNull().alias("near_port"),
@@ -105,11 +91,7 @@ def flagged_events(
     the event position; ``context`` is a JSON object of the rule's other
     output columns (and the weather class for gaps).
     """
-    index = port_index(prepared_ports, F.lit(float(radius_km)))
-    # The rules use the default flat radius; they share the index only when it was built for it.
-    rules_index = index if float(radius_km) == FLAT_RADIUS_KM else None
-    return locate_flags(rule_flags(clean, prepared_ports, hourly_weather, index=rules_index), prepared_ports,
-                        radius_km, index=index)
+    return locate_flags(rule_flags(clean, prepared_ports, hourly_weather), prepared_ports, radius_km)
 
 
 def flag_map_points(flags: DataFrame) -> DataFrame:
@@ -197,7 +179,7 @@ def flagged_vessel_shares(clean: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "FLAG_COLUMNS", "flagged_events", "rule_flags", "locate_flags", "annotate_gap_weather", "flag_map_points", "flags_by_day",
+    "FLAG_COLUMNS", "flagged_events", "rule_flags", "locate_flags", "flag_map_points", "flags_by_day",
     "flags_by_type", "filter_flags", "dashboard_fact", "vessel_anomaly_summary", "flagged_vessel_shares",
 ]
 

@@ -22,9 +22,6 @@ TIERED_RADII_KM: dict[str, float] = {"Large": 10.0, "Medium": 5.0, "Small": 2.0,
 DEFAULT_TIER_RADIUS_KM = 1.0
 # Flat proximity radius, in km, inclusive.
 FLAT_RADIUS_KM = 5.0
-# The port-cell table is broadcast only up to this many rows; beyond it the
-# join falls back to a shuffle join on the cell key.
-MAX_BROADCAST_PORT_CELLS = 5_000_000
 
 _BLANK = r"(?U)^\s*$"
 
@@ -71,26 +68,6 @@ def port_cell_index(prepared: DataFrame, radius: Column, cell_deg: float = PORT_
     )
 
 
-def _maybe_broadcast(index: DataFrame, max_rows: int) -> DataFrame:
-    # The index is derived from the port table, which does not grow with the
-    # pings; its size is still checked before it is shipped to every task.
-    return F.broadcast(index) if index.count() <= max_rows else index
-
-
-def port_index(
-    prepared_ports: DataFrame,
-    radius: Column,
-    cell_deg: float = PORT_CELL_DEG,
-    max_broadcast_cells: int = MAX_BROADCAST_PORT_CELLS,
-) -> DataFrame:
-    """The port-cell lookup table for ``radius``, marked for broadcast when its size allows.
-
-    Build it once and pass it to several ``nearest_port`` calls to share
-    the build and its size check.
-    """
-    return _maybe_broadcast(port_cell_index(prepared_ports, radius, cell_deg), max_broadcast_cells)
-
-
 def nearest_port(
     points: DataFrame,
     prepared_ports: DataFrame,
@@ -99,20 +76,19 @@ def nearest_port(
     cell_deg: float = PORT_CELL_DEG,
     lat: str = "LAT",
     lon: str = "LON",
-    max_broadcast_cells: int = MAX_BROADCAST_PORT_CELLS,
-    index: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``near`` (struct of the nearest port within its radius, or null) to ``points``.
 
     ``radius`` is evaluated per port (a constant for the flat rule, a lookup
-    by size for the tiered one) and applied before the nearest is chosen
-    (``index``, when given, must have been built with the same radius and cells),
+    by size for the tiered one) and applied before the nearest is chosen,
     so a nearer port out of its own range never hides one in range.  Ties
     are broken by port name, then port number.  Rows of ``points`` are
     neither dropped nor multiplied.
+
+    Spark broadcasts the cell table while its size is below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides beyond it.
     """
-    if index is None:
-        index = port_index(prepared_ports, radius, cell_deg, max_broadcast_cells)
+    index = port_cell_index(prepared_ports, radius, cell_deg)
     row, col = point_cell(F.col(lat), F.col(lon), cell_deg)
     keyed = points.withColumn("_pc_lat", row).withColumn("_pc_lon", col)
     joined = keyed.join(

@@ -114,6 +114,19 @@ SELECT ev.MMSI, e[1] AS event_ts, e[2] AS LAT, e[3] AS LON, CAST(len(names) AS I
 FROM ev JOIN names USING (MMSI) WHERE len(names) >= 2
 """
 
+VESSEL_IDENTITY_CHANGES = f"""
+WITH {CLEAN_CTE}, given AS (
+  SELECT MMSI, BaseDateTime, LAT, LON, unnest(['VesselName', 'CallSign', 'IMO']) AS field,
+         unnest([VesselName, CallSign, IMO]) AS value FROM clean),
+followed AS (
+  SELECT *, lag(value) OVER w AS old_value, lag(BaseDateTime) OVER w AS last_old_ts
+  FROM given WHERE value IS NOT NULL AND NOT regexp_matches(value, '^[\\s\\x{{00A0}}]*$')
+                   AND NOT (field = 'IMO' AND value = 'IMO0000000')
+  WINDOW w AS (PARTITION BY MMSI, field ORDER BY BaseDateTime, LAT, LON))
+SELECT MMSI, field, BaseDateTime AS event_ts, LAT, LON, old_value, value AS new_value, last_old_ts
+FROM followed WHERE old_value <> value
+"""
+
 PORT_PROXIMITY_FLAT = f"""
 WITH {FLAT_NEAR_CTE}
 SELECT c.MMSI, c.BaseDateTime, c.LAT, c.LON, n.port_number IS NOT NULL AS near_port,
@@ -302,6 +315,19 @@ SELECT k.MMSI, k.event_ts, k.end_ts, k.LAT, k.LON, k.gap_s, h.windspeed_10m, h.v
 FROM k LEFT JOIN hourly h USING (hour_ts, cell_lat, cell_lon)
 """
 
+PORT_CALL_WEATHER = _VISITS.rstrip() + f""", {_WEATHER_CTE.strip()},
+k AS (
+  SELECT *, (TIMESTAMP '1970-01-01' + to_seconds(CAST(floor((epoch(first_ts) + 1800) / 3600) * 3600 AS BIGINT))) AS hour_ts,
+         CAST(floor(LAT / 0.25) AS BIGINT) AS cell_lat, CAST(floor(LON / 0.25) AS BIGINT) AS cell_lon
+  FROM v WHERE min_sog <= 0.5)
+SELECT k.MMSI, k.first_ts AS arrival_ts, k.LAT, k.LON, k.last_ts AS departure_ts, k.port_number, k.port_name,
+       date_diff('second', k.first_ts, k.last_ts) AS duration_s, h.windspeed_10m, h.visibility,
+       CASE WHEN h.windspeed_10m >= 50 OR h.visibility <= 1000 THEN 'weather_explained'
+            WHEN h.windspeed_10m IS NOT NULL AND h.visibility IS NOT NULL THEN 'unexplained'
+            ELSE 'weather_unknown' END AS weather_class
+FROM k LEFT JOIN hourly h USING (hour_ts, cell_lat, cell_lon)
+"""
+
 SENTINEL_COUNTS = """
 SELECT 'COG_360' AS item, count(*) FILTER (WHERE COG = 360.0) AS n FROM ais_pings
 UNION ALL SELECT 'SOG_102_3', count(*) FILTER (WHERE SOG = 102.3) FROM ais_pings

@@ -7,10 +7,11 @@ puts a whole vessel into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.geo import EARTH_RADIUS_KM, KM_PER_NAUTICAL_MILE, cell_index, haversine_km
+from keelson.functions.sentinels import IMO_PLACEHOLDER
 from keelson.functions.timekeys import seconds_between
 from keelson.operators.ports import FLAT_RADIUS_KM, nearest_port
 from keelson.operators.tracks import DEFAULT_BUCKET_S, step_s, step_to_next_s, with_neighbours, with_run_start
@@ -100,6 +101,31 @@ def identity_name_history(clean: DataFrame) -> DataFrame:
     )
 
 
+def vessel_identity_changes(clean: DataFrame, bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+    """Every change of a vessel id's name, call sign or IMO number, with its time and place.
+
+    Each field is followed on its own through the pings that carry it: null,
+    blank and placeholder values are skipped.  Values are compared exactly as
+    stored, and a change back is a change too.
+    """
+    fields = ["VesselName", "CallSign", "IMO"]
+    values = F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields]))
+    given = clean.select("MMSI", "BaseDateTime", "LAT", "LON", values).where(
+        F.col("value").isNotNull() & ~F.col("value").rlike(_BLANK)
+        & ~((F.col("field") == "IMO") & (F.col("value") == IMO_PLACEHOLDER))
+    )
+    followed = given.withColumn("identity", F.struct("MMSI", "field"))
+    t = with_neighbours(followed, ["value"], key="identity", bucket_s=bucket_s)
+    return t.where(F.col("prev.value") != F.col("value")).select(
+        "MMSI", "field",
+        F.col("BaseDateTime").alias("event_ts"),
+        "LAT", "LON",
+        F.col("prev.value").alias("old_value"),
+        F.col("value").alias("new_value"),
+        F.col("prev.BaseDateTime").alias("last_old_ts"),
+    )
+
+
 def name_first_seen(clean: DataFrame, by_date: bool = False) -> DataFrame:
     """First ping (time, position, vessel type) of each (MMSI, exact name), optionally per ais_date."""
     keys = ["MMSI", "VesselName"] + (["ais_date"] if by_date else [])
@@ -137,20 +163,27 @@ def identity_inconsistency(clean: DataFrame) -> DataFrame:
     return identity_from_first_seen(name_first_seen(clean))
 
 
-def with_flat_port(clean: DataFrame, prepared_ports: DataFrame, radius_km: float = FLAT_RADIUS_KM,
-                   index: DataFrame | None = None) -> DataFrame:
-    """Clean pings with ``near`` (nearest port within the flat radius, or null)."""
-    return nearest_port(clean, prepared_ports, F.lit(float(radius_km)), index=index)
+def port_tracks(clean: DataFrame, prepared_ports: DataFrame, radius_km: float = FLAT_RADIUS_KM,
+                bucket_s: int = DEFAULT_BUCKET_S) -> DataFrame:
+    """Each clean ping with its nearest port within the flat radius, its predecessor and its successor.
+
+    Holds what the gap, speed, loitering and port rules read.  A run of
+    several rules computes it once, with one port join and one track shuffle.
+    """
+    pings = clean.select("MMSI", "BaseDateTime", "LAT", "LON", "SOG", "VesselType")
+    located = nearest_port(pings, prepared_ports, F.lit(float(radius_km))).select(
+        *pings.columns,
+        F.col("near").isNotNull().alias("near_port"),
+        F.col("near.port_number").alias("port_number"),
+        F.col("near.port_name").alias("port_name"),
+    )
+    return with_neighbours(located, ["VesselType", "port_number"], bucket_s=bucket_s)
 
 
 def _loiter_runs(
-    with_port: DataFrame, slow_kn: float, min_s: int, gap_s: int, use_ports: bool, bucket_s: int
+    pings: DataFrame, slow: Column, min_s: int, gap_s: int, bucket_s: int
 ) -> DataFrame:
-    pings = with_port.where(F.col("SOG").isNotNull())
-    slow = F.col("SOG") <= F.lit(slow_kn)
-    if use_ports:
-        slow = slow & F.col("near").isNull()
-    pings = pings.select("MMSI", "BaseDateTime", "LAT", "LON", "VesselType", slow.alias("slow"))
+    pings = pings.where(F.col("SOG").isNotNull()).select("MMSI", "BaseDateTime", "LAT", "LON", "VesselType", slow.alias("slow"))
     # Checkpointed: the run scan reads the neighbours twice (window and per-bucket carry).
     t = materialize(with_neighbours(pings, ["slow"], bucket_s=bucket_s))
     starts = F.col("slow") & (
@@ -184,19 +217,23 @@ def loitering(
     radius_km: float = FLAT_RADIUS_KM,
     use_ports: bool = True,
     bucket_s: int = DEFAULT_BUCKET_S,
-    index: DataFrame | None = None,
+    tracks: DataFrame | None = None,
 ) -> DataFrame:
     """Rule 2: runs of slow pings away from ports lasting at least ``min_s``.
 
     Pings with unknown speed are removed first.  A run is a maximal
     sequence of consecutive slow pings with no step above ``gap_s``; with
     ``use_ports`` a ping within ``radius_km`` of a port is never slow.
+    ``tracks`` may pass precomputed ``port_tracks`` of the same radius.
     """
-    if use_ports:
-        base = with_flat_port(clean, prepared_ports, radius_km, index)
-    else:
-        base = clean.withColumn("near", F.lit(None).cast("string"))
-    return _loiter_runs(base, slow_kn, min_s, gap_s, use_ports, bucket_s)
+    slow = F.col("SOG") <= F.lit(slow_kn)
+    if not use_ports:
+        return _loiter_runs(clean, slow, min_s, gap_s, bucket_s)
+    if tracks is not None:
+        return _loiter_runs(tracks, slow & ~F.col("near_port"), min_s, gap_s, bucket_s)
+    pings = clean.select("MMSI", "BaseDateTime", "LAT", "LON", "SOG", "VesselType")
+    located = nearest_port(pings, prepared_ports, F.lit(float(radius_km)))
+    return _loiter_runs(located, slow & F.col("near").isNull(), min_s, gap_s, bucket_s)
 
 
 def port_visits(
@@ -205,19 +242,15 @@ def port_visits(
     gap_s: int = GAP_S,
     radius_km: float = FLAT_RADIUS_KM,
     bucket_s: int = DEFAULT_BUCKET_S,
-    index: DataFrame | None = None,
+    tracks: DataFrame | None = None,
 ) -> DataFrame:
     """Visits: maximal runs of consecutive pings with the same nearest port, no step over ``gap_s``.
 
     Per visit: first ping, last time, ping count, lowest known SOG, and
     whether a ping lies just before and just after it within ``gap_s``.
+    ``tracks`` may pass precomputed ``port_tracks`` of the same radius.
     """
-    base = with_flat_port(clean, prepared_ports, radius_km, index).select(
-        "MMSI", "BaseDateTime", "LAT", "LON", "SOG", "VesselType",
-        F.col("near.port_number").alias("port_number"),
-        F.col("near.port_name").alias("port_name"),
-    )
-    t = with_neighbours(base, ["port_number"], bucket_s=bucket_s)
+    t = port_tracks(clean, prepared_ports, radius_km, bucket_s) if tracks is None else tracks
     in_port = F.col("port_number").isNotNull()
     same_as_prev = F.col("prev").isNotNull() & (F.col("prev.port_number") == F.col("port_number")) & (
         step_s() <= F.lit(gap_s))
@@ -255,9 +288,9 @@ def port_visits(
 
 
 def port_passes(clean: DataFrame, prepared_ports: DataFrame, slow_kn: float = SLOW_KN,
-                gap_s: int = GAP_S, radius_km: float = FLAT_RADIUS_KM, index: DataFrame | None = None) -> DataFrame:
+                gap_s: int = GAP_S, radius_km: float = FLAT_RADIUS_KM, tracks: DataFrame | None = None) -> DataFrame:
     """Rule 5: visits entered and left within ``gap_s`` whose lowest known SOG stays above ``slow_kn``."""
-    v = port_visits(clean, prepared_ports, gap_s, radius_km, index=index)
+    v = port_visits(clean, prepared_ports, gap_s, radius_km, tracks=tracks)
     passes = v.where(F.col("before_ok") & F.col("after_ok") & (F.col("min_sog") > F.lit(slow_kn)))
     return passes.select(
         "MMSI",
@@ -369,7 +402,7 @@ def port_context_effect(clean: DataFrame, prepared_ports: DataFrame) -> DataFram
 
 __all__ = [
     "EARTH_RADIUS_KM", "dark_gaps", "speed_inconsistency", "identity_inconsistency",
-    "identity_name_history", "loitering", "port_passes", "port_calls", "port_visits",
+    "identity_name_history", "vessel_identity_changes", "loitering", "port_passes", "port_calls", "port_visits",
     "mmsi_position_conflicts", "vessel_daily_summary", "traffic_density_grid",
     "approx_distinct_vessels_per_cell", "approx_speed_quantiles", "port_context_effect",
 ]

@@ -205,14 +205,24 @@ def weather_class() -> Column:
     )
 
 
-def dark_gaps_weather(gaps: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Each gap rated by the weather at its start; no gap is removed."""
-    keyed = weather_keys(gaps, ts="event_ts")
+def rate_by_weather(events: DataFrame, hourly: DataFrame, ts: str = "event_ts") -> DataFrame:
+    """Events with wind, visibility and weather class at their position and time ``ts``; none is removed."""
+    keyed = weather_keys(events, ts=ts)
     j = keyed.join(hourly, ["hour_ts", "cell_lat", "cell_lon"], "left")
-    return j.select(
-        "MMSI", "event_ts", "end_ts", "LAT", "LON", "gap_s", WIND, VISIBILITY,
-        weather_class().alias("weather_class"),
-    )
+    return j.drop("hour_ts", "cell_lat", "cell_lon").withColumn("weather_class", weather_class())
+
+
+def dark_gaps_weather(gaps: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Each gap rated by the weather at its start."""
+    return rate_by_weather(gaps, hourly).select(
+        "MMSI", "event_ts", "end_ts", "LAT", "LON", "gap_s", WIND, VISIBILITY, "weather_class")
+
+
+def port_call_weather(calls: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Each port call rated by the weather at arrival."""
+    return rate_by_weather(calls, hourly, ts="arrival_ts").select(
+        "MMSI", "arrival_ts", "LAT", "LON", "departure_ts", "port_number", "port_name", "duration_s",
+        WIND, VISIBILITY, "weather_class")
 
 
 def pending_weather_requests(clean: DataFrame, responses: DataFrame) -> DataFrame:
