@@ -17,6 +17,7 @@ from keelson.operators import flags as FL
 from keelson.operators import meetings as M
 from keelson.operators import ports as PO
 from keelson.operators import profile as P
+from keelson.operators import reviews as RV
 from keelson.operators import rules as R
 from keelson.operators import weather as W
 from keelson.plans import detection, ingest
@@ -395,6 +396,19 @@ def flag_false_positive_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return FL.flag_false_positive_rates(_clean(spark, base_dir), _ports(spark, base_dir), _hourly(spark, base_dir))
 
 
+def flag_false_positive_rates_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    """False-positive rate of each rule by reviewers' verdicts, with and without port context."""
+    clean, ports = _clean(spark, base_dir), _ports(spark, base_dir)
+    flags = materialize(FL.flagged_events(clean, ports, _hourly(spark, base_dir)))
+    anywhere = materialize(R.loitering(clean, ports, use_ports=False))
+    return RV.false_positive_rates(flags, anywhere, T.flag_reviews(spark, base_dir))
+
+
+def vessel_type_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per vessel type, the gap and loitering durations that agree best with reviewers' verdicts."""
+    return RV.duration_thresholds(_flags(spark, base_dir), T.flag_reviews(spark, base_dir))
+
+
 def vessel_anomaly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per vessel: flags of each type, total, first and last event."""
     return FL.vessel_anomaly_summary(_flags(spark, base_dir))

@@ -554,7 +554,7 @@ st AS (SELECT *, CASE WHEN slow AND (p_ts IS NULL OR NOT p_slow OR date_diff('se
                  THEN 1 ELSE 0 END AS is_start FROM t),
 r AS (SELECT *, sum(is_start) OVER (PARTITION BY MMSI ORDER BY BaseDateTime, LAT, LON
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id FROM st)
-SELECT MMSI FROM r WHERE slow GROUP BY MMSI, run_id
+SELECT MMSI, min(BaseDateTime) AS event_ts FROM r WHERE slow GROUP BY MMSI, run_id
 HAVING date_diff('second', min(BaseDateTime), max(BaseDateTime)) >= 3600
 """
 
@@ -676,3 +676,40 @@ SELECT t.anomaly_type, count(DISTINCT f.MMSI) AS n_vessels_flagged, (SELECT n FR
        count(DISTINCT f.MMSI) / nullif((SELECT n FROM total), 0) AS share
 FROM types t LEFT JOIN flags f USING (anomaly_type) GROUP BY t.anomaly_type
 """
+
+_VERDICTS = """
+verdicts AS (
+  SELECT f.key, arg_max(r.verdict, (r.reviewed_at, r.review_id)) AS verdict
+  FROM judged f JOIN flag_reviews r ON r.MMSI = f.MMSI AND r.anomaly_type = f.anomaly_type
+   AND f.event_ts BETWEEN r.from_ts AND r.to_ts
+  WHERE r.verdict IN ('true_positive', 'false_positive') GROUP BY f.key)"""
+
+FLAG_FALSE_POSITIVE_RATES_LABELLED = _FLAGS + f""",
+sets AS (
+  SELECT anomaly_type, MMSI, event_ts, true AS port_context FROM flags WHERE NOT near_port OR anomaly_type = 'port_pass'
+  UNION ALL SELECT anomaly_type, MMSI, event_ts, false FROM flags WHERE anomaly_type NOT IN ('port_pass', 'loitering')
+  UNION ALL SELECT 'loitering', MMSI, event_ts, false FROM ({_LOITER_NO_PORTS})),
+judged AS (SELECT *, row_number() OVER () AS key FROM sets), {_VERDICTS.strip()},
+cases AS (SELECT * FROM (SELECT unnest({_TYPES}) AS anomaly_type), (SELECT unnest([true, false]) AS port_context)
+          WHERE port_context OR anomaly_type <> 'port_pass')
+SELECT c.anomaly_type, c.port_context, count(j.key) AS n_flags, count(*) FILTER (verdict = 'true_positive') AS n_true,
+       count(*) FILTER (verdict = 'false_positive') AS n_false,
+       CASE WHEN count(verdict) > 0 THEN count(*) FILTER (verdict = 'false_positive') / count(verdict) END AS false_positive_rate
+FROM cases c LEFT JOIN judged j USING (anomaly_type, port_context) LEFT JOIN verdicts USING (key) GROUP BY ALL
+"""
+
+VESSEL_TYPE_THRESHOLDS = _FLAGS + f""",
+timed AS (SELECT 'dark_gap' AS anomaly_type, MMSI, event_ts, VesselType, gap_s AS s FROM ({DARK_GAPS})
+          UNION ALL SELECT 'loitering', MMSI, event_ts, VesselType, duration_s FROM ({LOITERING})),
+judged AS (SELECT *, row_number() OVER () AS key FROM timed), {_VERDICTS.strip()},
+scored AS (
+  SELECT anomaly_type, VesselType, h,
+         count(*) FILTER (kept AND verdict = 'true_positive') AS t, count(*) FILTER (kept AND verdict = 'false_positive') AS f,
+         count(*) FILTER (NOT kept AND verdict = 'true_positive') AS m
+  FROM (SELECT *, CASE WHEN anomaly_type = 'dark_gap' THEN s > h * 3600 ELSE s >= h * 3600 END AS kept
+        FROM judged JOIN verdicts USING (key), range(1, 25) hours(h)) GROUP BY ALL),
+rated AS (SELECT *, 2 * t / (2 * t + f + m) AS f1 FROM scored WHERE t + m > 0)
+SELECT anomaly_type, VesselType, arg_max(h, (f1, -h)) AS threshold_h, arg_max(t, (f1, -h)) AS n_true,
+       arg_max(f, (f1, -h)) AS n_false, max(f1) AS f1, max(f1) FILTER (h = 1) AS f1_default
+FROM rated GROUP BY ALL
+"""

@@ -33,3 +33,8 @@ def weather_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ingestion ledger: one row per load attempt of a daily archive."""
     return read_table(spark, base_dir, "load_log")
+
+
+def flag_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviewers' verdicts on anomalies, each for one vessel id, anomaly type and time span."""
+    return read_table(spark, base_dir, "flag_reviews")

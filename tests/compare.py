@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["ais_pings", "ais_csv_lines", "ports", "weather_responses", "load_log"]
+TABLES = ["ais_pings", "ais_csv_lines", "ports", "weather_responses", "load_log", "flag_reviews"]
 
 
 def duckdb_result(base_dir: str, sql: str) -> pd.DataFrame:
