@@ -239,21 +239,26 @@ def _report_rows(items: list[tuple[str, str, Column, Column]]) -> Column:
     ]))
 
 
-def ais_profile_report(pings: DataFrame, day: Column | None = None) -> DataFrame:
+def ais_profile_report(pings: DataFrame, day: Column | None = None, days: DataFrame | None = None) -> DataFrame:
     """How dirty each day of pings is: shape, sentinels, null rates, exact duplicates.
 
     One shuffle: rows are grouped on all 17 columns (which also yields the
     duplicate count), and every other figure is summed from those groups
     per day.  ``day`` overrides the grouping date (default: date of
-    BaseDateTime, null time in its own group).
+    BaseDateTime, null time in its own group).  With ``days``, pings carry
+    their own ais_date, and each day listed there is reported, with zeros
+    when it has no pings.
     """
     cols = [c for c in AIS_COLUMNS if c in pings.columns]
-    grouped = pings.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    own_day = [] if days is None else ["ais_date"]
+    grouped = pings.groupBy(*own_day, *cols).agg(F.count(F.lit(1)).alias("_copies"))
     cnt = F.col("_copies")
     aggs = [F.sum(cnt).alias("_rows"), F.sum(cnt - 1).alias("_dups")]
     aggs += [F.sum(F.when(p, cnt).otherwise(0)).alias(f"_s{i}") for i, (_, p) in enumerate(sentinel_predicates())]
     aggs += [F.sum(F.when(F.col(c).isNull(), cnt).otherwise(0)).alias(f"_n{i}") for i, c in enumerate(cols)]
-    if day is None:
+    if days is not None:
+        per_day = days.select("ais_date").distinct().join(grouped.groupBy("ais_date").agg(*aggs), "ais_date", "left")
+    elif day is None:
         per_day = grouped.groupBy(F.to_date("BaseDateTime").alias("ais_date")).agg(*aggs)
     else:
         # One fixed day: a global aggregate, so an empty input still reports zeros.

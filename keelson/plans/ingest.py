@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from keelson.operators.profile import ais_profile_report
 from keelson.plans.storage import is_written, path_exists, write_partitions
 from keelson.schemas import AIS_COLUMNS
-from keelson.sources.landing import file_day, landing_days, landing_pings, parse_lines
+from keelson.session import materialize
+from keelson.sources.archives import archive_manifest, fetch_archives, unpack_archives
+from keelson.sources.landing import file_day, landing_days, landing_pings, parse_lines, read_landing_files
 
 LEDGER_SCHEMA = (
     "load_id bigint, ais_date date, archive_name string, status string, rows_loaded bigint, "
@@ -116,6 +118,31 @@ def daily_ais_ingest(
     return pings
 
 
+def archive_day_load(spark: SparkSession, days: DataFrame, load_log: DataFrame, base_url: str, out_dir: str) -> DataFrame:
+    """Take each missing day of ``days`` (ais_date) from its remote archive to loaded pings, and profile it.
+
+    Archives below ``base_url`` are stored in ``{out_dir}/raw`` and unpacked to
+    ``{out_dir}/landing``; ``daily_ais_ingest`` loads them.  A day whose download
+    fails is noted in ``{out_dir}/fetch_log`` and stays pending.  Returns the
+    profile of the days this run loaded, each report counted in its archive's
+    day; a run without missing days downloads, loads and returns nothing.
+    """
+    def complete() -> DataFrame:
+        ledger = _ledger(spark, f"{out_dir}/load_log", load_log)
+        return ledger.where(F.col("status") == F.lit("complete")).select("ais_date").distinct()
+
+    # Stored, since the ledger it is read from grows during the run.
+    todo = materialize(days.select("ais_date").distinct().join(complete(), "ais_date", "left_anti"))
+    raw, landing = f"{out_dir}/raw", f"{out_dir}/landing"
+    fetch_archives(archive_manifest(todo, base_url, raw)).write.mode("append").parquet(f"{out_dir}/fetch_log")
+    if path_exists(spark, raw):
+        unpack_archives(spark, raw, landing).write.mode("append").parquet(f"{out_dir}/unpack_log")
+    if path_exists(spark, landing):
+        daily_ais_ingest(spark, read_landing_files(spark, landing), load_log, out_dir)
+    loaded = todo.join(complete(), "ais_date", "left_semi")
+    return ais_profile_report(read_pings(spark, f"{out_dir}/pings").join(loaded, "ais_date", "left_semi"), days=loaded)
+
+
 def read_pings(spark: SparkSession, path: str) -> DataFrame:
     """The stored ping table (17 columns plus ais_date), empty when nothing is loaded yet."""
     if not path_exists(spark, path):

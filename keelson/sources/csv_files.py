@@ -32,6 +32,10 @@ def read_ais_csv(spark: SparkSession, location: str, glob: str = "*.csv") -> Dat
     return landing_pings(read_landing_files(spark, location, glob))
 
 
+# Headers of the delivered port index whose column has another name here.
+PORT_RENAMES = {"world_port_index_number": "port_number"}
+
+
 def normalised_name(header: str) -> str:
     """'Main Port Name' -> 'main_port_name': lower case, runs of non-alphanumerics as one underscore."""
     return re.sub(r"[^0-9a-z]+", "_", header.strip().lower()).strip("_")
@@ -51,6 +55,7 @@ def read_ports_csv(spark: SparkSession, path: str) -> DataFrame:
     cols = []
     for original in raw.columns:
         name = normalised_name(original)
+        name = PORT_RENAMES.get(name, name)
         cell = F.col(f"`{original}`")
         cell = F.when(F.array_contains(tokens, cell), F.lit(None).cast("string")).otherwise(cell)
         dtype = PORT_TYPES.get(name)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+from keelson.operators.ports import prepare_ports
 from keelson.sources.csv_files import normalised_name, read_ais_csv, read_ports_csv
+from keelson.sources.landing import read_landing_files
 
 
 def test_read_ports_csv_keeps_whitespace(spark):
@@ -17,10 +19,12 @@ def test_read_ports_csv_keeps_whitespace(spark):
         fh.write('1,"PORT ""A"", NORTH",10.5,20.25, \n')
         fh.write("2,PORT B,-1.0,179.99,Small\n")
         fh.write("3,PORT C,NA,,Large\n")
-    rows = {r["world_port_index_number"]: r for r in read_ports_csv(spark, path).collect()}
-    assert rows["1"]["main_port_name"] == 'PORT "A", NORTH'
-    assert rows["1"]["harbor_size"] == " " and rows["1"]["latitude"] == 10.5
-    assert rows["3"]["latitude"] is None and rows["3"]["longitude"] is None
+    rows = {r["port_number"]: r for r in read_ports_csv(spark, path).collect()}
+    assert rows[1]["main_port_name"] == 'PORT "A", NORTH'
+    assert rows[1]["harbor_size"] == " " and rows[1]["latitude"] == 10.5
+    assert rows[3]["latitude"] is None and rows[3]["longitude"] is None
+    prepared = {r["port_number"]: r["harbor_size"] for r in prepare_ports(read_ports_csv(spark, path)).collect()}
+    assert prepared == {1: None, 2: "Small", 3: "Large"}
 
 
 def test_read_ais_csv_files(spark):
@@ -34,6 +38,25 @@ def test_read_ais_csv_files(spark):
     assert len(got) == 1 and got[0]["VesselType"] == 70 and str(got[0]["ais_date"]) == "2024-01-15"
 
 
+def test_large_file_is_read_by_several_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    want = {}
+    for name, n in (("a.csv", 3000), ("b.csv", 2)):
+        lines = [f"{name} line {i}" + "x" * (i % 50) + "\r" * (i % 2) for i in range(n)]
+        lines[1] = ""
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+        want |= {(name, i): line for i, line in enumerate(lines, 1)}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        read = read_landing_files(spark, folder)
+        got = {(os.path.basename(r["path"]), r["line_no"]): r["line"] for r in read.collect()}
+        assert got == want and read.inputFiles() and spark.read.text(folder).rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_normalised_name():
     assert normalised_name("Main Port Name") == "main_port_name"
     assert normalised_name(" Harbor Size ") == "harbor_size"
