@@ -16,33 +16,54 @@ from keelson.llm.language import identify_language, train_on
 from keelson.llm.line_dedup import drop_common_lines
 from keelson.llm.mixing import mix_sources
 from keelson.llm.near_duplicates import near_duplicates
-from keelson.session import new_work_dir
+from keelson.session import materialize, new_work_dir
 from keelson.sources.tables import read_table
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``doc``, which keeps its columns apart from those that operators add."""
+    return docs.select(F.struct("*").alias("doc"))
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, min_score: float = 0.3) -> DataFrame:
-    """Drops documents without letters and those that resemble no language more than the others."""
-    found = identify_language(docs, train_on(docs))
-    return found.where((F.col("language.lang") != "und") & (F.col("language.score") >= min_score)).select(*docs.columns)
+    """Drops documents without letters and those that resemble no language more than the others.
+
+    If no document has a language to learn from, all stay.
+    """
+    model = train_on(docs)
+    if model is None:
+        return docs
+    found = identify_language(packed(docs), model, "doc.text")
+    return found.where((F.col("language.lang") != "und") & (F.col("language.score") >= min_score)).select("doc.*")
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes the lines that ten or more documents share; every document stays."""
-    return drop_common_lines(docs).withColumns(
-        {"text": F.col("line_dedup.text"), "n_chars": F.length("line_dedup.text").cast("long")}
-    ).select(*docs.columns)
+    """Removes the lines that ten or more documents share; every document stays, a null text as an empty one."""
+    changed = {"text": F.col("line_dedup.text"), "n_chars": F.length("line_dedup.text").cast("long")}
+    columns = [changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns]
+    return drop_common_lines(packed(docs), "doc.doc_id", "doc.text").select(*columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates(docs).where("id <> component").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps the document with the smallest id of each group of near duplicates.
+
+    Rows that share an id count as one document, of which one row stays.
+    Rows without an id stay.
+    """
+    groups = materialize(
+        near_duplicates(docs).groupBy(F.col("id").alias("doc_id"))
+        .agg(F.max("component").alias("component"), F.count("*").alias("n_rows"))
+    )
+    # Rows with an id of their own need no shuffle of their texts.
+    single = docs.join(groups.where("component <> doc_id OR n_rows > 1"), "doc_id", "left_anti")
+    repeated = docs.join(groups.where("component = doc_id AND n_rows > 1"), "doc_id", "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["doc_id"])).select(*docs.columns)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold ten consecutive words of a benchmark item."""
-    found = find_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("benchmark.words") == 0).select(*docs.columns)
+    """Drops documents that hold ten consecutive words of a benchmark item, or all words of a shorter one."""
+    found = find_benchmark_text(packed(docs), read_table(spark, sf_dir, "benchmark"), "doc.text")
+    return found.where(F.size("benchmark.words") == 0).select("doc.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

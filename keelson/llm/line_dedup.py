@@ -35,7 +35,7 @@ def _hashes(*cols: Column) -> list[Column]:
 
 def common_lines(docs: DataFrame, text: str = "text", min_docs: int = 10, min_length: int = 1) -> DataFrame:
     """Hashes (h1, h2) of line keys found in at least ``min_docs`` documents, with their count."""
-    keys = F.array_distinct(F.transform(F.split(docs[text], "\n"), line_key))
+    keys = F.array_distinct(F.transform(F.split(F.col(text), "\n"), line_key))
     return (
         docs.select(F.explode(keys).alias("key"))
         .where(F.length("key") >= min_length)
@@ -54,9 +54,13 @@ def drop_common_lines(
     ``line_dedup.text`` is the text without the lines found in ``min_docs`` or
     more documents.  A null or empty text is one empty line and stays empty.
     Each row counts as one document, so repeated rows count repeatedly.  A
-    column of ``docs`` already named ``line_dedup`` is replaced.
+    column of ``docs`` already named ``line_dedup`` is replaced; others may have
+    any name.
     """
     spark = docs.sparkSession
+    # Packed into one column, so that no name of ``docs`` meets a name used here.
+    docs = docs.drop("line_dedup").select(F.struct("*").alias("doc"))
+    id, text = f"doc.{id}", f"doc.{text}"
     # Stored, so that Spark knows its size and broadcasts it only if it is small.
     path = new_work_dir(spark, "common-lines")
     common_lines(docs, text, min_docs, min_length).select("h1", "h2").write.parquet(path)
@@ -89,13 +93,12 @@ def drop_common_lines(
         F.struct(F.array_join(kept, "\n").alias("text"),
                  F.size("_lines").cast("long").alias("n_lines"), F.size("_drops").cast("long").alias("n_dropped"))
     )
-    columns = [c for c in docs.columns if c != "line_dedup"]
     return (
         docs.withColumns({"_row1": row_key[0], "_row2": row_key[1]})
         .join(drops, ["_row1", "_row2"], "left")
         .withColumn("_lines", lines)
         .withColumn("line_dedup", result)
-        .select(*columns, "line_dedup")
+        .select("doc.*", "line_dedup")
     )
 
 

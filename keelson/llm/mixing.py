@@ -66,9 +66,10 @@ def mix_sources(
     Without ``weights``, a source weighs the square root of its size, which
     raises small sources.  The result has about ``size`` times the characters
     of ``docs``.  The column ``copy`` counts a document's copies from 1 (an
-    older column of that name is replaced).  A null source is a source of its
-    own, which only the default weights include.  Null texts count as empty,
-    and a source without any text is dropped.  Equal rows get equal counts.
+    older column of that name is replaced); other columns may have any name.  A
+    null source is a source of its own, which only the default weights include.
+    Null texts count as empty, and a source without any text is dropped.  Equal
+    rows get equal counts.
     """
     spark = docs.sparkSession
     # Stored, so that Spark knows its size and broadcasts it only if it is small.
@@ -76,24 +77,23 @@ def mix_sources(
     repetition_rates(docs, text, source, weights, size).write.parquet(path)
     rates = spark.read.parquet(path)
 
+    # Packed into one column, so that no name of ``docs`` meets a name used here.
+    packed = docs.drop("copy").select(F.struct("*").alias("doc"))
     # The state carries the document's hash, so that its text is hashed once and not for each comparison.
-    start = F.struct(F.xxhash64(F.lit(seed), F.col(id), F.col(text)).alias("row"), F.lit(0).alias("n"))
+    start = F.struct(F.xxhash64(F.lit(seed), F.col(f"doc.{id}"), F.col(f"doc.{text}")).alias("row"), F.lit(0).alias("n"))
 
     def draw(state: Column, part: Column) -> Column:
         uniform = F.shiftrightunsigned(F.xxhash64(state["row"], part), 11) / float(2**53)
         n = state["n"] + F.size(F.filter("sums", lambda s: s <= uniform))
         return F.struct(state["row"].alias("row"), n.alias("n"))
 
-    drawn = F.aggregate(F.sequence(F.lit(1), F.col("parts")), start, draw)
-    columns = [c for c in docs.columns if c != "copy"]
-    copies = F.when(F.col("_drawn.n") > 0, F.sequence(F.lit(1), F.col("_drawn.n")))
+    copies = F.when(F.col("drawn.n") > 0, F.sequence(F.lit(1), F.col("drawn.n")))
     return (
-        docs.select(*columns)
-        .join(rates, F.col(source).eqNullSafe(F.col("_source")))
-        .withColumn("_drawn", drawn)
-        .select(*columns, F.col("_drawn.row").alias("_row"), F.explode(copies).alias("copy"))
-        .withColumn("_place", F.xxhash64(F.lit("place"), "_row", "copy"))
-        .repartition("_place")
-        .sortWithinPartitions("_place")
-        .select(*columns, "copy")
+        packed.join(rates, F.col(f"doc.{source}").eqNullSafe(F.col("_source")))
+        .withColumn("drawn", F.aggregate(F.sequence(F.lit(1), F.col("parts")), start, draw))
+        .select("doc", F.col("drawn.row").alias("row"), F.explode(copies).alias("copy"))
+        .withColumn("place", F.xxhash64(F.lit("place"), "row", "copy"))
+        .repartition("place")
+        .sortWithinPartitions("place")
+        .select("doc.*", "copy")
     )
