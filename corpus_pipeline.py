@@ -54,10 +54,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
         near_duplicates(docs).groupBy(F.col("id").alias("doc_id"))
         .agg(F.max("component").alias("component"), F.count("*").alias("n_rows"))
     )
-    # Rows with an id of their own need no shuffle of their texts.
+    # Stored, so that Spark knows that these ids are few and need not shuffle all texts to find them.
+    path = new_work_dir(spark, "repeated-ids")
+    groups.where("n_rows > 1").write.parquet(path)
+    repeated = spark.read.parquet(path)
     single = docs.join(groups.where("component <> doc_id OR n_rows > 1"), "doc_id", "left_anti")
-    repeated = docs.join(groups.where("component = doc_id AND n_rows > 1"), "doc_id", "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc_id"])).select(*docs.columns)
+    once = docs.join(repeated.where("component = doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(once).select(*docs.columns)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
