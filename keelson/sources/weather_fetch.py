@@ -74,9 +74,9 @@ def fetch_weather(
     ``requests`` has the columns of the pending request list (req_date,
     variable, req_latitude, req_longitude); ``hosts`` maps each variable to
     the base URL of its host.  ``max_parallel`` tasks share the requests,
-    which bounds the load on the hosts.
+    which bounds the load on the hosts; one busy day is shared like many.
     """
     rows = requests.select("req_date", "variable", "req_latitude", "req_longitude").repartition(
-        max_parallel, "req_date", "variable")
+        max_parallel, "req_date", "variable", "req_latitude", "req_longitude")
     return rows.mapInPandas(_fetch(transport, hosts), RESPONSE_SCHEMA).withColumn(
         "fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
