@@ -8,8 +8,10 @@ link is then confirmed on the full shingle sets.
 
 Documents with equal sets are represented by one of them throughout, so many
 exact copies cost no more than one.  Nodes that stay large, as thousands of near
-copies do, are compared in random blocks that differ from tree to tree and share
-one member, which links the group without listing all its pairs.
+copies do, are first compared in random blocks that differ from tree to tree and
+share one member, which links most groups without listing all their pairs.
+Members that are still apart from the largest group of their node are then
+compared with the whole node, on the full sets, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from keelson.llm.shingles import mix, shingle_sets
 from keelson.operators.components import connected_components
 from keelson.session import materialize, new_work_dir
 
+#: Most members, and about most shingles, of a block of a large node.
+BLOCK, BLOCK_SHINGLES = 1024, 2**20
 #: Minwise values for branching, and bytes of the signature for comparing.
 VALUES, SIGNATURE = 64, 128
 _SEEDS = mix(np.arange(1, 2 * SIGNATURE + 1, dtype=np.uint64)).astype(np.uint32)
@@ -65,11 +69,14 @@ def _children(node: Column) -> Column:
     return F.when(F.pmod(node, F.lit(4)) == 0, F.array(child(0), child(1))).otherwise(F.array(child(0)))
 
 
-def candidate_groups(sketches: DataFrame, trees: int, node_size: int, depth: int) -> DataFrame:
-    """Rows (node, id) of the small nodes of all trees; no node holds many more than ``node_size``."""
+def candidate_groups(sketches: DataFrame, trees: int, node_size: int, depth: int) -> tuple[DataFrame, DataFrame | None]:
+    """Rows (node, id) of the small nodes of all trees, and of those still large after ``depth`` branchings.
+
+    The small ones include random blocks of the large ones; none holds many more than ``node_size``.
+    """
     root = F.explode(F.transform(F.sequence(F.lit(1), F.lit(trees)), lambda t: F.xxhash64(F.lit("tree"), t)))
     rows = sketches.select("id", "path", root.alias("node")).select("id", F.explode(_children(F.col("node"))).alias("node"))
-    done = []
+    done, large = [], None
     for level in range(depth):
         rows = materialize(rows)
         sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
@@ -79,6 +86,7 @@ def candidate_groups(sketches: DataFrame, trees: int, node_size: int, depth: int
         if rows.isEmpty():
             break
         if level == depth - 1:
+            large = rows.select("node", "id")
             blocks = F.ceil(F.col("size") * 2 / node_size)
             block = F.xxhash64("node", F.pmod(F.xxhash64("node", "id"), blocks)).alias("block")
             rows = rows.select(block, "id", "first")
@@ -90,7 +98,7 @@ def candidate_groups(sketches: DataFrame, trees: int, node_size: int, depth: int
     out = done[0]
     for more in done[1:]:
         out = out.union(more)
-    return out.distinct()
+    return out.distinct(), large
 
 
 def _likely_pairs(batches: Iterator[pa.RecordBatch], least: float, all_pairs: bool) -> Iterator[pa.RecordBatch]:
@@ -148,6 +156,95 @@ def _confirm(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> I
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def _common(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``a`` has in common with each of ``b``."""
+    flat = [np.concatenate(sets) for sets in (a, b)]
+    shared = np.intersect1d(*flat)
+    entries = []
+    for sets, values in zip((a, b), flat, strict=True):
+        known = np.isin(values, shared)
+        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[known]
+        place = np.searchsorted(shared, values[known])
+        order = np.argsort(place, kind="stable")
+        entries.append((len(sets), place[order], owner[order]))
+    out = np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, len(shared), 2048):
+        sides = []
+        for n, place, owner in entries:
+            some = slice(*np.searchsorted(place, (start, start + 2048)))
+            side = np.zeros((n, min(2048, len(shared) - start)), np.float32)
+            side[owner[some], place[some] - start] = 1
+            sides.append(side)
+        out += sides[0] @ sides[1].T
+    return out.astype(np.int64)
+
+
+def _block_links(block: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) between the apart and the other members of a block, as few as connect what is linked."""
+    apart = np.array(block.column("apart").to_pylist(), bool)
+    ids, a, b = block.column("id").to_numpy(), [], []
+    if apart.any() and not apart.all():
+        sets = [np.frombuffer(s, np.uint64) for s in block.column("shingles").to_pylist()]
+        rows, columns = np.flatnonzero(apart), np.flatnonzero(~apart)
+        both = _common([sets[i] for i in rows], [sets[i] for i in columns])
+        sizes = np.array([len(s) for s in sets])
+        linked = 100 * both >= percent * (sizes[rows][:, None] + sizes[columns] - both)
+        group = np.arange(len(columns))
+        for i in np.flatnonzero(linked.any(axis=1)):
+            own = np.flatnonzero(linked[i])
+            groups, first = np.unique(group[own], return_index=True)
+            a += [ids[rows[i]]] * len(first)
+            b += ids[columns[own[first]]].tolist()
+            group[np.isin(group, groups)] = groups[0]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_in_large_nodes(
+    large: DataFrame, components: DataFrame, docs: DataFrame, sizes: DataFrame, shingle: int, percent: int
+) -> DataFrame:
+    """Links of the members (node, id) that are not in the largest component of their node."""
+
+    @F.pandas_udf("binary")
+    def shingles(texts: pd.Series) -> pd.Series:
+        return pd.Series([s.tobytes() for s in shingle_sets(texts.tolist(), shingle)], dtype=object)
+
+    def blocks(weight: Column) -> Column:
+        return F.ceil(weight / BLOCK_SHINGLES).cast("int")
+
+    members = (
+        large.join(components.withColumnRenamed("node", "id"), "id", "left")
+        .join(sizes, "id")
+        .withColumn("component", F.coalesce("component", "id"))
+        .withColumn("weight", F.greatest("n", F.lit(BLOCK_SHINGLES // BLOCK)))
+    )
+    nodes = (
+        members.groupBy("node", "component").agg(F.sum("weight").alias("weight"))
+        .groupBy("node").agg(F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("weight"))
+        .where(F.col("weight") > F.col("main.weight"))
+        .select(
+            "node", "main.component", blocks(F.col("weight") - F.col("main.weight")).alias("rows"), blocks(F.col("weight")).alias("columns")
+        )
+        .withColumnRenamed("component", "main")
+    )
+    members = materialize(members.join(nodes, "node").select("node", "id", (F.col("component") != F.col("main")).alias("apart"), "rows", "columns"))
+    sets = materialize(
+        docs.join(members.select("id").distinct(), "id").select("id", shingles(F.col("text").cast("binary")).alias("shingles"))
+    )
+
+    def dealt(some: DataFrame, apart: bool, own: str, other: str) -> DataFrame:
+        """Each member in one block of its own side, met by every block of the other."""
+        place = F.pmod(F.xxhash64("id", "node"), F.col(own)).cast("int").alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        return some.select("node", "id", F.lit(apart).alias("apart"), place, every).select("node", "id", "apart", "rows", "columns")
+
+    return materialize(
+        dealt(members.where("apart"), True, "rows", "columns").union(dealt(members, False, "columns", "rows"))
+        .join(sets, "id")
+        .groupBy("node", "rows", "columns")
+        .applyInArrow(lambda block: _block_links(block, percent), "a long, b long")
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     id: str = "doc_id",
@@ -156,7 +253,7 @@ def near_duplicates(
     percent: int = 80,
     trees: int = 12,
     node_size: int = 48,
-    depth: int = 6,
+    depth: int = 4,
 ) -> DataFrame:
     """(id, n_shingles, component) for each row of ``docs``; component is the smallest id reachable over links.
 
@@ -167,18 +264,19 @@ def near_duplicates(
     none and is its own component.  ``id`` is an integer column; rows without
     an id are left out.
 
-    A pair just at the threshold shares a first node in at least one of 12
-    trees with a probability above 0.99999, and after six branchings above
-    0.97; transitive links raise both.
+    A pair just at the threshold still shares a node after four branchings, in
+    at least one of 12 trees, with a probability above 0.999, and is compared
+    there however large the node is.  Transitive links raise this.
     """
     spark = docs.sparkSession
     docs = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     all_rows = materialize(docs.select("id", sketch(F.col("text"), shingle).alias("s")).select("id", "s.*"))
     same = ["set1", "set2"]
     # One document stands for all with the same set.
-    first = all_rows.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("path").alias("path"), F.first("signature").alias("signature"))
+    first = all_rows.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("path").alias("path"), F.first("signature").alias("signature"))
     sets = materialize(first)
-    grouped = materialize(candidate_groups(sets, trees, node_size, depth).join(sets.select("id", "signature"), "id"))
+    groups, large = candidate_groups(sets, trees, node_size, depth)
+    grouped = materialize(groups.join(sets.select("id", "signature"), "id"))
 
     # Signatures err by 0.035 at the threshold; what they let through is confirmed below.
     least = percent / 100 - 0.12
@@ -204,6 +302,9 @@ def near_duplicates(
             .mapInArrow(lambda batches: _confirm(batches, shingle, percent), "a long, b long")
         )
         links = confirmed if links is None else links.union(confirmed)
+        if last and large is not None:
+            sizes = sets.select("id", "n")
+            links = links.union(_links_in_large_nodes(large, components, docs, sizes, shingle, percent))
         components = connected_components(links)
         if not last:
             # The links chosen first may fail where others hold: try all pairs that are still apart.
