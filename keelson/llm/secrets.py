@@ -26,7 +26,7 @@ _HEX = re.compile(rb"[0-9a-f]{24,}")
 #: Places where a credential stands that the first pattern does not know.
 _CONTEXT = re.compile(
     rb"\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|secret|auth)[ _-]?key|bearer)"
-    rb"[\"']?(?:\x20*[:=]\x20*|\x20+is:?\x20+)(?:\"([^\"\s]{8,128})\"|'([^'\s]{8,128})'|([^\s\"'<>]{8,128}))",
+    rb"[\"']?(?:\x20*[:=]\x20*|\x20+is:?\x20+)(?:\"((?:[^\"\\\r\n]|\\.){8,}+)\"|'((?:[^'\\\r\n]|\\.){8,}+)'|([^\s\"'<>]{8,}))",
     re.IGNORECASE,
 )
 _CONTEXT_HINT = re.compile(rb"pass|pwd|secret|token|credential|key|bearer", re.IGNORECASE)
@@ -40,9 +40,38 @@ COMMON_WORDS = (
     "your have will home phone email house happy lucky family friend money angel star blue green red "
     "black white silver gold orange purple apple banana cheese cookie pepper ginger chocolate tiger lion "
     "eagle falcon horse river mountain ocean island london paris berlin madrid america europe january february "
-    "march april june july august september october november december monday friday sunday"
+    "march april june july august september october november december monday friday sunday "
+    "required optional unknown undefined disabled enabled invalid missing expired hidden redacted removed placeholder "
+    "string value number object boolean integer function variable parameter argument property attribute element "
+    "authentication authorization authenticated authorized unauthorized certificate encryption encrypted decrypted "
+    "signature security secure private public personal protected permission credential credentials account username "
+    "identity identifier session request response header content document message address database server client "
+    "network system application software hardware program process project product production development environment "
+    "configuration configure settings option options version update upgrade download upload install register "
+    "registration subscription subscribe generate generated generator random return returned returns received provided "
+    "provide provider available unavailable necessary important different following previous current original "
+    "temporary permanent automatic automatically manual manually according something anything everything nothing "
+    "someone anyone everyone somewhere between because before after without within through during against another "
+    "other others about above below under over again always never often sometimes usually probably certainly "
+    "should would could cannot must shall might please enter your type choose select remember forgotten forget "
+    "change changed create created delete deleted contact support information knowledge understanding understand "
+    "education experience discipline patience practice preparation persistence perseverance consistency hard work "
+    "success successful failure happiness confidence communication cooperation organization government management "
+    "community university international national company business industry market economic political social "
+    "history science technology research language literature character characters letters digits symbols words "
+    "sentence phrase question answer problem solution example examples reason result results special simple complete "
+    "completely strong weak long short small large great good better best right wrong first second third last next "
+    "time year years month week today tomorrow yesterday morning evening night people person children woman man world "
+    "country city street school student teacher book story music movie picture water fire earth wind light dark "
+    "heart mind body hand head face life death truth beauty nature garden forest animal bird fish food bread "
+    "coffee sugar salt not are was were has had been being can may will who what when where which why how all any "
+    "each every some many much more most less least few own same such than then there here these those they them "
+    "their she her him his its our out off into onto upon only very just also even still yet see look find give take "
+    "make made keep let put set get got use used using need needed want ask tell say said know think feel try call "
+    "ing ed er est ly ness ment tion sion able ible less ful ous ive ity ism ist ize ized"
 ).split()
-_RANK = {word: i + 1 for i, word in enumerate(COMMON_WORDS)}
+_RANK = {word: i + 1 for i, word in enumerate(dict.fromkeys(COMMON_WORDS))}
+_LONGEST = max(map(len, COMMON_WORDS))
 _LEET = str.maketrans("4@301!5$7", "aaeoiisst")
 _ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz",
          "1qaz2wsx3edc4rfv5tgb6yhn7ujm8ik9ol0p")
@@ -64,22 +93,28 @@ def log10_guesses(value: str) -> float:
     plain = lower.translate(_LEET)
     per_char = [log10(next((size for test, size in _CLASS_SIZE if test(c)), 33)) for c in value]
     best = [0.0] + [float("inf")] * n
+    repeat = walk = 0  # where the repeat and the walk that hold the current character start
     for i in range(n):
+        if i and value[i] != value[i - 1]:
+            repeat = i
+        if i and (lower[i - 1], lower[i]) not in _NEXT:
+            walk = i
         here = best[i] + (log10(2) if i else 0.0)
         best[i + 1] = min(best[i + 1], best[i] + per_char[i])
-        for j in range(i + 3, min(n, i + 12) + 1):
+        for j in range(i + 2, min(n, i + _LONGEST) + 1):
             if rank := _RANK.get(plain[i:j]):
                 disguises = (value[i:j] != lower[i:j]) + (lower[i:j] != plain[i:j])
                 best[j] = min(best[j], here + log10(rank + 1) + disguises * log10(2))
         for m in (_DATE.match(value, i),):
             if m:
                 best[m.end()] = min(best[m.end()], here + log10(365.0 * 100))
-        j = i + 1
+        # Only a word or date that ends inside a repeat or walk makes a later start worth trying.
+        j = i + 1 if i - repeat <= _LONGEST else n
         while j < n and value[j] == value[i]:
             j += 1
             if j - i >= 3:
                 best[j] = min(best[j], here + per_char[i] + log10(j - i))
-        j = i + 1
+        j = i + 1 if i - walk <= _LONGEST else n
         while j < n and (lower[j - 1], lower[j]) in _NEXT:
             j += 1
             if j - i >= 3:
@@ -89,7 +124,7 @@ def log10_guesses(value: str) -> float:
 
 def _spans(text: bytes, min_log10: float) -> list[tuple[str, int, int, float | None]]:
     """(kind, start, end, log10 guesses) in bytes, by start and kind."""
-    found = [("assign", *m.span(), log10_guesses(m[2][:128].decode())) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    found = [("assign", *m.span(), log10_guesses(m[2].decode())) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span(), None) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [("hex", *m.span(), None) for m in _HEX.finditer(text)]
     if _CONTEXT_HINT.search(text):
@@ -101,7 +136,7 @@ def _spans(text: bytes, min_log10: float) -> list[tuple[str, int, int, float | N
             if len(value) < 8 or any(a < end and start < b for a, b in known):
                 continue
             guesses = log10_guesses(value.decode(errors="replace"))
-            if guesses >= min_log10 and re.search(rb"[^A-Za-z]", value):
+            if guesses >= min_log10:
                 found.append(("guess", start, end, guesses))
     order = {kind: i for i, kind in enumerate((*BASE_KINDS, "guess"))}
     return sorted(found, key=lambda x: (x[1], order[x[0]]))
@@ -114,7 +149,8 @@ def find_secrets(docs: DataFrame, text: str = "text", min_log10: float = 10.0) -
     keyword given a value of six or more characters), ``access`` (cloud access
     key ids), ``hex`` (24 or more lower-case hexadecimal digits), and ``guess``:
     a value in a credential's place, not covered by the others, that takes
-    10^``min_log10`` guesses or more and is not letters alone.  Null or empty
+    10^``min_log10`` guesses or more.  It ends at a space, or, in quotes, at the
+    closing quote on the same line.  Null or empty
     texts have none.  A column of ``docs`` already named ``secrets`` is replaced.
     """
 
