@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.llm import html_text
+from keelson.llm.copied_words import remove_copied_passages
 from keelson.llm.decontaminate import find_benchmark_text, n_hit
 from keelson.llm.html_text import extract_text
 from keelson.llm.language import identify_language, train_on
@@ -18,6 +19,7 @@ from keelson.llm.licenses import find_licenses
 from keelson.llm.line_dedup import drop_common_lines
 from keelson.llm.mixing import mix_sources
 from keelson.llm.near_duplicates import near_duplicates
+from keelson.llm.ranked_search import rank_documents
 from keelson.llm.repeats import remove_repeats
 from keelson.llm.secrets import BASE_KINDS, find_secrets, spans_text
 from keelson.llm.vector_search import nearest_vectors
@@ -122,3 +124,18 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return extract_text(pages, html_text.train_on(pages)).select(
         "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
     )
+
+
+def documents_for_questions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item."""
+    docs, items = (read_table(spark, base_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, items).select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def copied_passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, how many of its words stand in passages of 35 words that occur elsewhere, and a digest of the rest."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("copied.passages", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_copied_passages(docs).select(
+        "doc_id", "copied.n_words", removed.alias("n_removed"), F.sha2("copied.text", 256).alias("kept_sha256")
+    )

@@ -50,9 +50,12 @@ def in_slices(texts: list[bytes | None], most: int = 1_000_000) -> Iterator[list
         yield texts[first:]
 
 
-def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of each word of all texts in order, number of words of each text)."""
-    data = np.frombuffer(b"\n".join([t or b"" for t in texts]).translate(_LOWER) + b"\n", np.uint8)
+def word_hashes(texts: list[bytes | None], read_as: bytes | None = _LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of each word of all texts in order, number of words of each text).
+
+    ``read_as`` gives the byte that each byte counts as; None leaves all as they are.
+    """
+    data = np.frombuffer(b"\n".join([t or b"" for t in texts]).translate(read_as) + b"\n", np.uint8)
     ends = np.cumsum([len(t or b"") + 1 for t in texts])
     letter = np.r_[False, ~_SPACE[data]]
     edges = np.flatnonzero(letter[1:] != letter[:-1])
