@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.shingles import in_slices, mix, shingle_hashes, word_hashes
-from keelson.session import materialize
+from keelson.session import new_work_dir
 
 RUNS = "array<struct<start: int, end: int>>"
 
@@ -95,6 +95,13 @@ def _windows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
             row += len(some)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as a stored table, whose size Spark knows: it meets the texts without shuffling them if it is small."""
+    path = new_work_dir(rows.sparkSession, "copied-passages")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _repeated(rows: DataFrame, *key: str) -> DataFrame:
     """The rows whose key occurs more than once."""
     return rows.join(rows.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key), [*key], "left_semi")
@@ -111,13 +118,13 @@ def copied_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     rows = docs.select(
         F.coalesce(F.col(id).cast("long"), F.lit(0)).alias("id"), F.col(text).alias("text"), *_text_key(F.col(text))
     ).where("text IS NOT NULL")
-    copies = materialize(rows.groupBy("text1", "text2").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
-    later = materialize(rows.select("id", "text1", "text2").join(copies, ["text1", "text2"]).where("id > first").select("id", "text1", "text2"))
+    copies = _stored(rows.groupBy("text1", "text2").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
+    later = _stored(rows.select("id", "text1", "text2").join(copies, ["text1", "text2"]).where("id > first").select("id", "text1", "text2"))
     texts = rows.join(later, ["id", "text1", "text2"], "left_anti")
 
     anchors = texts.select("id", F.posexplode(_anchors(F.col("text"), words, period)).alias("k", "h"))
     place = F.expr(f"k div {len(difference_cover(period))}") * period + F.get(cover, F.col("k") % F.size(cover))
-    near = materialize(
+    near = _stored(
         _repeated(anchors, "h").groupBy("id").agg(F.collect_list(place.cast("int")).alias("starts"))
         .select("id", _merged(F.col("starts"), period - 1, 1).alias("near"))
     )
@@ -126,7 +133,7 @@ def copied_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
         .select("id", F.hash("text1").alias("t"), F.col("text").cast("binary").alias("text"), "near")
         .mapInArrow(lambda batches: _windows(batches, words), "id long, t int, h1 long, h2 int, at int")
     )
-    found = materialize(
+    found = _stored(
         _repeated(windows, "h1", "h2").groupBy("id", "t").agg(F.collect_list("at").alias("starts"))
         .select("id", "t", _merged(F.col("starts"), 0, words).alias("runs"))
     )
@@ -169,7 +176,7 @@ def remove_copied_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
         return pd.DataFrame(out, columns=["n_words", "passages", "text"])
 
     docs = docs.drop("copied").select(F.struct("*").alias("doc"))
-    passages = materialize(copied_passages(docs, f"doc.{id}", f"doc.{text}", words))
+    passages = _stored(copied_passages(docs, f"doc.{id}", f"doc.{text}", words))
     return (
         docs.select("doc", *_text_key(F.col(f"doc.{text}")))
         .join(passages, ["text1", "text2"], "left")
