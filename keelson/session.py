@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,21 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/keelson-{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark remove the shuffle files of each job at its end, not only when memory is collected.
+
+    A job with many steps would otherwise fill the executors' disks with files that nothing reads again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the shared checkpoint folder, cutting its lineage.
 
@@ -55,4 +72,17 @@ def materialize(df: DataFrame) -> DataFrame:
     whole upstream plan to rerun.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with _shuffles_removed(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)  # the setting holds for DataFrames made under it
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the shared checkpoint folder, and read it.
+
+    Like ``materialize``, but Spark knows the table's size, so that it can
+    send a small one to all executors instead of shuffling what it meets.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    with _shuffles_removed(df.sparkSession):
+        df.select("*").write.parquet(path)
+    return df.sparkSession.read.parquet(path)
