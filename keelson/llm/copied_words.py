@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.shingles import in_slices, mix, shingle_hashes, word_hashes
-from keelson.session import new_work_dir
+from keelson.session import stored
 
 RUNS = "array<struct<start: int, end: int>>"
 
@@ -95,59 +95,48 @@ def _windows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
             row += len(some)
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """``rows`` as a stored table, whose size Spark knows: it meets the texts without shuffling them if it is small."""
-    path = new_work_dir(rows.sparkSession, "copied-passages")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def _repeated(rows: DataFrame, *key: str) -> DataFrame:
     """The rows whose key occurs more than once."""
     return rows.join(rows.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key), [*key], "left_semi")
 
 
+def _key(id: str, text: str) -> list[Column]:
+    """What names a row here: its id and, as ids may repeat, a hash of its text."""
+    return [F.coalesce(F.col(id).cast("long"), F.lit(0)).alias("id"), F.hash(text).alias("t")]
+
+
 def copied_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 35) -> DataFrame:
-    """(text1, text2, runs): the words covered by windows of ``words`` words that also start elsewhere.
+    """(id, t, runs): the words of a text covered by windows of ``words`` words that also start elsewhere.
 
-    One row for each distinct text with such windows, named by two hashes of
-    it; a text that occurs more than once is covered whole.
+    A text that occurs more than once is covered whole.
     """
     period = max(1, min(21, words * 3 // 5))
     cover = F.array(*map(F.lit, difference_cover(period)))
-    rows = docs.select(
-        F.coalesce(F.col(id).cast("long"), F.lit(0)).alias("id"), F.col(text).alias("text"), *_text_key(F.col(text))
-    ).where("text IS NOT NULL")
-    copies = _stored(rows.groupBy("text1", "text2").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
-    later = _stored(rows.select("id", "text1", "text2").join(copies, ["text1", "text2"]).where("id > first").select("id", "text1", "text2"))
-    texts = rows.join(later, ["id", "text1", "text2"], "left_anti")
-
-    anchors = texts.select("id", F.posexplode(_anchors(F.col("text"), words, period)).alias("k", "h"))
+    texts = docs.where(F.col(text).isNotNull()).select(*_key(id, text), F.col(text).alias("text"))
+    hashed = texts.select("id", "t", F.xxhash64("text").alias("text1"), F.xxhash64(F.lit("second"), "text").alias("text2"))
+    first = hashed.groupBy("text1", "text2").agg(F.min(F.struct("id", "t")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = stored(
+        hashed.join(first, ["text1", "text2"]).select("id", "t", (F.struct("id", "t") > F.col("first")).alias("later")).distinct(),
+        "copied-texts",
+    )
+
+    anchors = texts.select("id", "t", F.posexplode(_anchors(F.col("text"), words, period)).alias("k", "h"))
     place = F.expr(f"k div {len(difference_cover(period))}") * period + F.get(cover, F.col("k") % F.size(cover))
-    near = _stored(
-        _repeated(anchors, "h").groupBy("id").agg(F.collect_list(place.cast("int")).alias("starts"))
-        .select("id", _merged(F.col("starts"), period - 1, 1).alias("near"))
+    near = (
+        _repeated(anchors, "h").groupBy("id", "t").agg(F.collect_list(place.cast("int")).alias("starts"))
+        .select("id", "t", _merged(F.col("starts"), period - 1, 1).alias("near"))
     )
+    near = stored(near.join(copies.where("later"), ["id", "t"], "left_anti"), "copied-anchors")
     windows = (
-        texts.join(near, "id")
-        .select("id", F.hash("text1").alias("t"), F.col("text").cast("binary").alias("text"), "near")
+        texts.join(near, ["id", "t"]).select("id", "t", F.col("text").cast("binary").alias("text"), "near")
         .mapInArrow(lambda batches: _windows(batches, words), "id long, t int, h1 long, h2 int, at int")
     )
-    found = _stored(
+    found = (
         _repeated(windows, "h1", "h2").groupBy("id", "t").agg(F.collect_list("at").alias("starts"))
         .select("id", "t", _merged(F.col("starts"), 0, words).alias("runs"))
     )
-    keys = texts.select("id", "text1", "text2", F.hash("text1").alias("t"))
     whole = F.array(F.struct(F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end"))).cast(RUNS)
-    return (
-        keys.join(found, ["id", "t"]).select("text1", "text2", "runs")
-        .join(copies, ["text1", "text2"], "left_anti")
-        .union(copies.select("text1", "text2", whole))
-    )
-
-
-def _text_key(text: Column) -> list[Column]:
-    return [F.xxhash64(text).alias("text1"), F.xxhash64(F.lit("second"), text).alias("text2")]
+    return found.join(copies, ["id", "t"], "left_anti").union(copies.select("id", "t", whole))
 
 
 def remove_copied_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 35) -> DataFrame:
@@ -176,10 +165,11 @@ def remove_copied_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
         return pd.DataFrame(out, columns=["n_words", "passages", "text"])
 
     docs = docs.drop("copied").select(F.struct("*").alias("doc"))
-    passages = _stored(copied_passages(docs, f"doc.{id}", f"doc.{text}", words))
+    id, text = f"doc.{id}", f"doc.{text}"
+    passages = stored(copied_passages(docs, id, text, words), "copied-passages")
     return (
-        docs.select("doc", *_text_key(F.col(f"doc.{text}")))
-        .join(passages, ["text1", "text2"], "left")
-        .withColumn("copied", split(F.col(f"doc.{text}").cast("binary"), F.col("runs")))
+        docs.select("doc", *_key(id, text))
+        .join(passages, ["id", "t"], "left")
+        .withColumn("copied", split(F.col(text).cast("binary"), F.col("runs")))
         .select("doc.*", "copied")
     )

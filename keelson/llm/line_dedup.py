@@ -33,13 +33,19 @@ def _hashes(*cols: Column) -> list[Column]:
     return [F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("second"), *cols).alias("h2")]
 
 
-def common_lines(docs: DataFrame, text: str = "text", min_docs: int = 10, min_length: int = 1) -> DataFrame:
-    """Hashes (h1, h2) of line keys found in at least ``min_docs`` documents, with their count."""
+def common_lines(
+    docs: DataFrame, text: str = "text", min_docs: int = 10, min_length: int = 1, copies: bool = True
+) -> DataFrame:
+    """Hashes (h1, h2) of line keys found in at least ``min_docs`` documents, with their count.
+
+    Without ``copies``, documents with equal texts count as one.
+    """
     keys = F.array_distinct(F.transform(F.split(F.col(text), "\n"), line_key))
+    of_text = [] if copies else [F.xxhash64(text).alias("text_hash")]
+    lines = docs.select(*of_text, F.explode(keys).alias("key")).where(F.length("key") >= min_length)
+    lines = lines.select(*_hashes(F.col("key")), *(["text_hash"] if of_text else []))
     return (
-        docs.select(F.explode(keys).alias("key"))
-        .where(F.length("key") >= min_length)
-        .select(*_hashes(F.col("key")))
+        (lines if copies else lines.distinct())
         .groupBy("h1", "h2")
         .agg(F.count("*").alias("n_docs"))
         .where(F.col("n_docs") >= min_docs)
@@ -47,13 +53,14 @@ def common_lines(docs: DataFrame, text: str = "text", min_docs: int = 10, min_le
 
 
 def drop_common_lines(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", min_docs: int = 10, min_length: int = 1
+    docs: DataFrame, id: str = "doc_id", text: str = "text", min_docs: int = 10, min_length: int = 1, copies: bool = True
 ) -> DataFrame:
     """``docs`` with a struct column ``line_dedup`` of (text, n_lines, n_dropped).
 
     ``line_dedup.text`` is the text without the lines found in ``min_docs`` or
     more documents.  A null or empty text is one empty line and stays empty.
-    Each row counts as one document, so repeated rows count repeatedly.  A
+    Each row counts as one document, so repeated rows count repeatedly; without
+    ``copies``, all documents with the same text count once.  A
     column of ``docs`` already named ``line_dedup`` is replaced; others may have
     any name.
     """
@@ -63,7 +70,7 @@ def drop_common_lines(
     id, text = f"doc.{id}", f"doc.{text}"
     # Stored, so that Spark knows its size and broadcasts it only if it is small.
     path = new_work_dir(spark, "common-lines")
-    common_lines(docs, text, min_docs, min_length).select("h1", "h2").write.parquet(path)
+    common_lines(docs, text, min_docs, min_length, copies).select("h1", "h2").write.parquet(path)
     common = spark.read.parquet(path)
 
     row_key = [F.xxhash64(id, text), F.xxhash64(F.lit("row"), text, id)]

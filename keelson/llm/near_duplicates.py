@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from keelson.llm.shingles import mix, shingle_sets
 from keelson.operators.components import connected_components
-from keelson.session import materialize, new_work_dir
+from keelson.session import materialize, stored
 
 #: Most members, and about most shingles, of a block of a large node.
 BLOCK, BLOCK_SHINGLES = 1024, 2**20
@@ -228,7 +228,7 @@ def _links_in_large_nodes(
     )
     members = materialize(members.join(nodes, "node").select("node", "id", (F.col("component") != F.col("main")).alias("apart"), "rows", "columns"))
     sets = materialize(
-        docs.join(members.select("id").distinct(), "id").select("id", shingles(F.col("text").cast("binary")).alias("shingles"))
+        docs.join(stored(members.select("id").distinct(), "large-node-ids"), "id").select("id", shingles(F.col("text").cast("binary")).alias("shingles"))
     )
 
     def dealt(some: DataFrame, apart: bool, own: str, other: str) -> DataFrame:
@@ -268,7 +268,6 @@ def near_duplicates(
     at least one of 12 trees, with a probability above 0.999, and is compared
     there however large the node is.  Transitive links raise this.
     """
-    spark = docs.sparkSession
     docs = docs.where(F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     all_rows = materialize(docs.select("id", sketch(F.col("text"), shingle).alias("s")).select("id", "s.*"))
     same = ["set1", "set2"]
@@ -292,10 +291,8 @@ def near_duplicates(
         wanted = pairs.union(pairs.select("a", F.col("a").alias("b"))).distinct()
         if not last:
             # Every document with a likely partner is in these pairs; only their texts are read again.
-            involved = wanted.select(F.col("b").alias("id")).distinct()
-            path = new_work_dir(spark, "similar-texts")
-            docs.join(involved, "id").select("id", F.col("text").cast("binary").alias("text")).write.parquet(path)
-            texts = spark.read.parquet(path)
+            involved = stored(wanted.select(F.col("b").alias("id")).distinct(), "similar-ids")
+            texts = stored(docs.join(involved, "id").select("id", F.col("text").cast("binary").alias("text")), "similar-texts")
         confirmed = materialize(
             wanted.join(texts, F.col("b") == F.col("id")).select("a", "b", "text")
             .repartition("a").sortWithinPartitions("a", "b")

@@ -48,6 +48,12 @@ def test_line_stage(spark, base_dir):
     assert got == {**{i: (f"own {i}", 5, "b", "g") for i in range(10)}, 10: ("", 0, "b", "g")}
 
 
+def test_one_of_many_equal_documents_survives_whole(spark, base_dir):
+    docs = spark.createDataFrame(rows([words(7) + "\n" + words(8)] * 12 + [f"menu\n{words(i)}" for i in range(20, 30)]), COLUMNS)
+    kept = pipeline.one_of_each_group(spark, pipeline.without_common_lines(spark, docs, base_dir), base_dir)
+    assert {r.doc_id: r.text for r in kept.collect()} == {0: docs.first().text, **{i - 8: words(i) for i in range(20, 30)}}
+
+
 def test_near_duplicate_stage(spark, base_dir):
     texts = [words(1), words(1), words(1) + " end", words(2), None, ""]
     given = rows(texts)
