@@ -16,7 +16,7 @@ from keelson.llm.language import identify_language, train_on
 from keelson.llm.line_dedup import drop_common_lines
 from keelson.llm.mixing import mix_sources
 from keelson.llm.near_duplicates import near_duplicates
-from keelson.session import materialize, new_work_dir
+from keelson.session import stored
 from keelson.sources.tables import read_table
 
 
@@ -38,10 +38,13 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, min_sco
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes the lines that ten or more documents share; every document stays, a null text as an empty one."""
+    """Removes the lines that ten or more different texts share; every document stays, a null text as an empty one.
+
+    Documents with the same text count as one: their copies are for the next stage, which keeps one of them whole.
+    """
     changed = {"text": F.col("line_dedup.text"), "n_chars": F.length("line_dedup.text").cast("long")}
     columns = [changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns]
-    return drop_common_lines(packed(docs), "doc.doc_id", "doc.text").select(*columns)
+    return drop_common_lines(packed(docs), "doc.doc_id", "doc.text", copies=False).select(*columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,15 +53,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows that share an id count as one document, of which one row stays.
     Rows without an id stay.
     """
-    groups = materialize(
+    groups = (
         near_duplicates(docs).groupBy(F.col("id").alias("doc_id"))
         .agg(F.max("component").alias("component"), F.count("*").alias("n_rows"))
     )
     # Stored, so that Spark knows that these ids are few and need not shuffle all texts to find them.
-    path = new_work_dir(spark, "repeated-ids")
-    groups.where("n_rows > 1").write.parquet(path)
-    repeated = spark.read.parquet(path)
-    single = docs.join(groups.where("component <> doc_id OR n_rows > 1"), "doc_id", "left_anti")
+    special = stored(groups.where("component <> doc_id OR n_rows > 1"), "repeated-ids")
+    repeated = special.where("n_rows > 1")
+    single = docs.join(special, "doc_id", "left_anti")
     once = docs.join(repeated.where("component = doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return single.unionByName(once).select(*docs.columns)
 
@@ -87,7 +89,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents`` of ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = new_work_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
