@@ -19,6 +19,8 @@ from keelson.operators import ports as PO
 from keelson.operators import profile as P
 from keelson.operators import reviews as RV
 from keelson.operators import rules as R
+from keelson.operators import segments as S
+from keelson.operators import voyages as V
 from keelson.operators import weather as W
 from keelson.plans import detection, ingest
 from keelson.plans.cleaning import clean_pings_build as _clean_build
@@ -265,6 +267,21 @@ def port_context_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.port_context_effect(_clean(spark, base_dir), _ports(spark, base_dir))
 
 
+def port_voyages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Voyages from port to port with the distance sailed and the times a vessel went dark."""
+    return V.port_voyages(_clean(spark, base_dir), _ports(spark, base_dir))
+
+
+def track_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Physically continuous tracks within each vessel id."""
+    return S.track_segments(_keys(spark, base_dir))
+
+
+def playback_frames(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every vessel was at each ten-minute mark."""
+    return S.playback_frames(S.track_segments(_clean(spark, base_dir), keep=["VesselName"]))
+
+
 def mmsi_position_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vessel ids reported more than 1 km apart in the same second."""
     return R.mmsi_position_conflicts(_keys(spark, base_dir))

@@ -246,7 +246,7 @@ def port_visits(
 ) -> DataFrame:
     """Visits: maximal runs of consecutive pings with the same nearest port, no step over ``gap_s``.
 
-    Per visit: first ping, last time, ping count, lowest known SOG, and
+    Per visit: first and last ping, ping count, lowest known SOG, and
     whether a ping lies just before and just after it within ``gap_s``.
     ``tracks`` may pass precomputed ``port_tracks`` of the same radius.
     """
@@ -265,7 +265,7 @@ def port_visits(
     t = with_run_start(t.drop("prev", "next"), F.col("_start"), bucket_s=bucket_s).where(in_port)
     visits = t.groupBy("MMSI", "run_start").agg(
         F.min(F.struct("BaseDateTime", "LAT", "LON", "VesselType")).alias("first"),
-        F.max("BaseDateTime").alias("last_ts"),
+        F.max(F.struct("BaseDateTime", "LAT", "LON")).alias("last"),
         F.count(F.lit(1)).alias("n_pings"),
         F.min("SOG").alias("min_sog"),
         F.max("port_number").alias("port_number"),
@@ -276,7 +276,8 @@ def port_visits(
     return visits.select(
         "MMSI",
         F.col("first.BaseDateTime").alias("first_ts"),
-        "last_ts",
+        F.col("last.BaseDateTime").alias("last_ts"),
+        "last",
         F.col("first.LAT").alias("LAT"),
         F.col("first.LON").alias("LON"),
         F.col("first.VesselType").alias("VesselType"),
