@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keelson.operators.profile import ais_profile_report
 from keelson.plans.storage import is_written, path_exists, write_partitions
 from keelson.schemas import AIS_COLUMNS
-from keelson.session import materialize
+from keelson.session import materialize, stored
 from keelson.sources.archives import archive_manifest, fetch_archives, unpack_archives
 from keelson.sources.landing import file_day, landing_days, landing_pings, parse_lines, read_landing_files
 
@@ -101,7 +101,7 @@ def daily_ais_ingest(
         return read_pings(spark, f"{out_dir}/pings")
     selected = lines.withColumn("ais_date", file_day(F.col("path"))).join(F.broadcast(todo), "ais_date", "left_semi")
     _append_ledger(spark, ledger_path, todo, "started", None)
-    parsed = parse_lines(selected.drop("ais_date"))
+    parsed = stored(parse_lines(selected.drop("ais_date")), "parsed-lines")  # feeds both tables
     good = parsed.where(F.col("reason").isNull()).select(*AIS_COLUMNS, file_day(F.col("path")).alias("ais_date"))
     bad = parsed.where(F.col("reason").isNotNull()).select(
         "path", "line_no", "line", "reason", file_day(F.col("path")).alias("ais_date"))
@@ -136,7 +136,7 @@ def archive_day_load(spark: SparkSession, days: DataFrame, load_log: DataFrame,
     raw, landing = f"{out_dir}/raw", f"{out_dir}/landing"
     fetch_archives(archive_manifest(todo, base_url, raw)).write.mode("append").parquet(f"{out_dir}/fetch_log")
     if path_exists(spark, raw):
-        unpack_archives(spark, raw, landing).write.mode("append").parquet(f"{out_dir}/unpack_log")
+        unpack_archives(spark, raw, landing, set_aside=True).write.mode("append").parquet(f"{out_dir}/unpack_log")
     if path_exists(spark, landing):
         daily_ais_ingest(spark, read_landing_files(spark, landing), load_log, out_dir)
     loaded = todo.join(complete(), "ais_date", "left_semi")
