@@ -22,16 +22,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A comment or declaration ends with the page if nothing else ends it.  A tag holds no "<" outside quotes, so that
+#: unclosed tags are text, and few of them are searched for their end across the same characters.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/<>\"']*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)>", re.DOTALL
 )
 #: Elements whose content is not text of the page.
-_HIDDEN = frozenset("script style template noscript head title svg math iframe object select textarea button".split())
+_HIDDEN = frozenset("script style template noscript head title svg annotation annotation-xml iframe select textarea button".split())
 _RAW = frozenset("script style textarea title iframe noscript template".split())
 #: Elements that do not break a line of text.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label link mark meta q s samp "
-    "small source span strike strong sub sup time tt u var wbr".split()
+    "small source span strike strong sub sup time tt u var wbr object param "
+    "math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an opening tag of the same group closes.
@@ -68,6 +72,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """
     elements, blocks = [Element("", "", -1, 0)], []
     stack, links, hidden = [0], 0, 0
+    open_at: dict[str, list[int]] = {}  # places in the stack of each tag, and of the tags in _BOUNDS as ""
     pieces: list[str] = []
 
     def end_block() -> None:
@@ -77,14 +82,19 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             blocks.append((stack[-1], text))
             elements[stack[-1]].own += len(text)
 
-    def close(names: set[str], bounds: frozenset[str]) -> None:
-        for place in range(len(stack) - 1, 0, -1):
-            if elements[stack[place]].tag in names:
-                end_block()
-                del stack[place:]
-                return
-            if elements[stack[place]].tag in bounds:
-                return
+    def last(tag: str) -> int:
+        return open_at[tag][-1] if open_at.get(tag) else 0
+
+    def close(names: set[str], bounded: bool = True) -> None:
+        """Close the innermost element of these names, unless it lies outside a list or table that is open."""
+        place = max(map(last, names))
+        if place > (last("") if bounded else 0):
+            end_block()
+            while len(stack) > place:
+                tag = elements[stack.pop()].tag
+                open_at[tag].pop()
+                if tag in _BOUNDS:
+                    open_at[""].pop()
 
     at = 0
     while at < len(page):
@@ -112,17 +122,19 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             elif tag == "br":
                 pieces.append(" ")
         elif closing:
-            close({tag}, frozenset())
+            close({tag}, bounded=False)
         else:
             if tag == "body":
                 hidden = 0
             end_block()
-            close({"p"}, _BOUNDS)
+            close({"p"})
             if tag in _SIBLINGS:
-                close(_SIBLINGS[tag], _BOUNDS)
+                close(_SIBLINGS[tag])
             if tag not in _VOID:
                 parent = stack[-1]
                 elements[parent].children.append(len(elements))
+                for name in (tag, "") if tag in _BOUNDS else (tag,):
+                    open_at.setdefault(name, []).append(len(stack))
                 stack.append(len(elements))
                 elements.append(Element(tag, m[3], parent, elements[parent].depth + 1))
                 links = 0
