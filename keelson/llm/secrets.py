@@ -9,7 +9,9 @@ row of common words, dates, repeats, keyboard walks and brute-force stretches.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log10
 
 import numpy as np
@@ -26,9 +28,12 @@ _HEX = re.compile(rb"[0-9a-f]{24,}")
 #: Places where a credential stands that the first pattern does not know.
 _CONTEXT = re.compile(
     rb"\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|secret|auth)[ _-]?key|bearer)"
-    rb"[\"']?(?:\x20*[:=]\x20*|\x20+is:?\x20+)(?:\"((?:[^\"\\\r\n]|\\.){8,}+)\"|'((?:[^'\\\r\n]|\\.){8,}+)'|([^\s\"'<>]{8,}))",
+    rb"[\"']?(?:\x20*[:=]\x20*|\x20+is:\x20*|\x20+(?P<said>is)\x20+)"
+    rb"(?:\"((?:[^\"\\\r\n]|\\.)++)\"|'((?:[^'\\\r\n]|\\.)++)'|(?P<bare>[^\s\"'<>]++))",
     re.IGNORECASE,
 )
+#: What may follow "the secret is" in ordinary prose: one word, or words joined by hyphens.
+_PROSE = re.compile(r"[^\W\d_]?[^\W\d_A-Z]*(?:[-\u2019'][^\W\d_A-Z]+)*")
 _CONTEXT_HINT = re.compile(rb"pass|pwd|secret|token|credential|key|bearer", re.IGNORECASE)
 
 #: Words that guessers try first, most common first.
@@ -128,14 +133,19 @@ def _spans(text: bytes, min_log10: float) -> list[tuple[str, int, int, float | N
     found += [("access", *m.span(), None) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [("hex", *m.span(), None) for m in _HEX.finditer(text)]
     if _CONTEXT_HINT.search(text):
-        known = [x[1:3] for x in found]
+        known = sorted(x[1:3] for x in found)
+        starts, reach = [a for a, _ in known], list(accumulate((b for _, b in known), max))
         for m in _CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
             value = text[start:end].rstrip(b".,;:!?)")
             end = start + len(value)
-            if len(value) < 8 or any(a < end and start < b for a, b in known):
+            before = bisect_right(starts, start)
+            if before and reach[before - 1] >= end:
                 continue
-            guesses = log10_guesses(value.decode(errors="replace"))
+            word = value.decode(errors="replace")
+            if m["said"] and m["bare"] and _PROSE.fullmatch(word):
+                continue
+            guesses = log10_guesses(word)
             if guesses >= min_log10:
                 found.append(("guess", start, end, guesses))
     order = {kind: i for i, kind in enumerate((*BASE_KINDS, "guess"))}
@@ -148,10 +158,10 @@ def find_secrets(docs: DataFrame, text: str = "text", min_log10: float = 10.0) -
     Spans are in characters, end exclusive, by start and kind: ``assign`` (a
     keyword given a value of six or more characters), ``access`` (cloud access
     key ids), ``hex`` (24 or more lower-case hexadecimal digits), and ``guess``:
-    a value in a credential's place, not covered by the others, that takes
-    10^``min_log10`` guesses or more.  It ends at a space, or, in quotes, at the
-    closing quote on the same line.  Null or empty
-    texts have none.  A column of ``docs`` already named ``secrets`` is replaced.
+    a value in a credential's place that takes 10^``min_log10`` guesses or more
+    and that no other span covers as a whole.  It ends at a space, or, in
+    quotes, at the closing quote on the same line.  A single word of prose, as in
+    "the secret is patience", is none.  Null or empty texts have none.  A column of ``docs`` already named ``secrets`` is replaced.
     """
 
     @F.pandas_udf("array<struct<kind: string, start: int, end: int, log10_guesses: double>>")
