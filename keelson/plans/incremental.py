@@ -3,6 +3,9 @@
 State kept under one folder:
 
 * ``ingest/``  the landing load (ping table, quarantine, load ledger)
+* ``raw/``     all loaded pings with a time, partitioned by the date they were
+  sent and the landing day that brought them, so that a run reads the dates it
+  touches alone and a rerun replaces what it wrote
 * ``clean/``   the clean ping table, partitioned by ais_date
 * ``flags/``   the flagged-events table as published versions; each
   version notes the landing days it has absorbed
@@ -27,7 +30,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.operators.clean import clean_pings, valid_pings
@@ -36,7 +39,7 @@ from keelson.operators.ports import prepare_ports
 from keelson.operators.rules import GAP_S, identity_from_first_seen, name_first_seen
 from keelson.operators.tracks import step_s, with_neighbours
 from keelson.operators.weather import weather_response_load
-from keelson.plans.ingest import daily_ais_ingest, read_pings
+from keelson.plans.ingest import daily_ais_ingest
 from keelson.plans.storage import (
     current_version,
     publish_version,
@@ -49,10 +52,22 @@ from keelson.schemas import AIS_COLUMNS, ANOMALY_TYPES
 _TRACK_TYPES = [t for t in ANOMALY_TYPES if t != "identity_inconsistency"]
 
 
+def store_raw(pings: DataFrame, load: Column, state_dir: str) -> None:
+    """Keep pings by the date they were sent; a second call for the same ``load`` replaces the rows of its dates."""
+    rows = pings.where("BaseDateTime IS NOT NULL").select(*AIS_COLUMNS, F.to_date("BaseDateTime").alias("ping_date"), load.alias("load"))
+    write_partitions(rows, f"{state_dir}/raw", "ping_date", "load")
+
+
+def raw_pings(spark: SparkSession, state_dir: str, dates: list[dt.date]) -> DataFrame:
+    """The loaded pings sent on ``dates``; no other partition is read."""
+    return spark.read.parquet(f"{state_dir}/raw").where(F.col("ping_date").isin(dates)).select(*AIS_COLUMNS)
+
+
 def initialise_state(
     spark: SparkSession, pings: DataFrame, ports: DataFrame, responses: DataFrame, state_dir: str
 ) -> DataFrame:
-    """Start state: the clean table and version 0 of the flags, from a full run over ``pings``."""
+    """Start state: the raw and clean tables and version 0 of the flags, from a full run over ``pings``."""
+    store_raw(pings, F.lit("before"), state_dir)
     clean_path = f"{state_dir}/clean"
     write_partitions(clean_pings(pings), clean_path, "ais_date")
     clean = spark.read.parquet(clean_path)
@@ -93,15 +108,14 @@ def incremental_anomaly_update(
               .select(F.date_format("ais_date", "yyyy-MM-dd").alias("d")).distinct().collect()}
     applied = _applied_days(spark, flags_dir)
     todo = sorted(loaded - applied)
-    new_rows = ingested.where(F.date_format("ais_date", "yyyy-MM-dd").isin(todo)).select(*AIS_COLUMNS)
-    new_valid = valid_pings(new_rows)
+    new_rows = ingested.where(F.col("ais_date").isin([dt.date.fromisoformat(d) for d in todo]))
+    new_valid = valid_pings(new_rows.select(*AIS_COLUMNS))
     if not todo or new_valid.isEmpty():  # days without a valid ping change no flag
         return read_version(spark, flags_dir)
 
-    all_pings = base_pings.select(*AIS_COLUMNS).unionByName(read_pings(spark, f"{state_dir}/ingest/pings").select(*AIS_COLUMNS))
-    dates = new_valid.select(F.to_date("BaseDateTime").alias("ais_date")).distinct()
-    touched = all_pings.join(F.broadcast(dates), F.to_date(all_pings["BaseDateTime"]) == dates["ais_date"], "left_semi")
-    write_partitions(clean_pings(touched), f"{state_dir}/clean", "ais_date")
+    store_raw(new_rows, F.date_format("ais_date", "yyyy-MM-dd"), state_dir)
+    touched = [r[0] for r in new_valid.select(F.to_date("BaseDateTime")).distinct().collect()]
+    write_partitions(clean_pings(raw_pings(spark, state_dir, touched)), f"{state_dir}/clean", "ais_date")
     stored = spark.read.parquet(f"{state_dir}/clean")
     clean = stored.select(*AIS_COLUMNS)
 
@@ -129,9 +143,8 @@ def incremental_anomaly_update(
     # and identity flags of the affected vessels come from that small table.
     version = current_version(spark, flags_dir) + 1
     names_prev = spark.read.parquet(f"{state_dir}/names/v={version - 1}")
-    touched_clean = clean.join(F.broadcast(dates), F.to_date(clean["BaseDateTime"]) == dates["ais_date"], "left_semi")
-    names = names_prev.join(F.broadcast(dates), "ais_date", "left_anti").unionByName(
-        name_first_seen(touched_clean, by_date=True))
+    names = names_prev.where(~F.col("ais_date").isin(touched)).unionByName(
+        name_first_seen(stored.where(F.col("ais_date").isin(touched)).select(*AIS_COLUMNS), by_date=True))
     write_table(names, f"{state_dir}/names/v={version}")
     names = spark.read.parquet(f"{state_dir}/names/v={version}")
     vessel_names = names.join(first_new, "MMSI", "left_semi").groupBy("MMSI", "VesselName").agg(

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from keelson.plans import ingest
 from keelson.plans.cleaning import clean_pings_build
+from keelson.plans.incremental import raw_pings, store_raw
 from keelson.plans.ports_refresh import port_index_refresh
 from keelson.sources import tables as T
+from tests.rows import ping, pings_df
 
 
 def _fresh() -> str:
@@ -96,3 +98,14 @@ def test_ledger_rows_appended_by_a_load(spark, sf0001):
     done = [r for r in new if r["status"] == "complete"]
     assert all(r["rows_loaded"] > 0 and r["finished_at"] is not None for r in done)
     assert all(r["archive_name"] == f"AIS_{r['ais_date']:%Y_%m_%d}.zip" for r in new)
+
+
+def test_raw_pings_are_read_by_date_alone(spark):
+    state = _fresh()
+    store_raw(pings_df(spark, [ping(t=0), ping(t=86400), ping(t=None)]), F.lit("before"), state)
+    for _ in range(2):  # a rerun replaces the rows of its own load
+        store_raw(pings_df(spark, [ping(t=60), ping(t=2 * 86400)]), F.lit("2024-01-16"), state)
+    day = raw_pings(spark, state, [dt.date(2024, 1, 15)])
+    assert sorted(r.BaseDateTime.minute for r in day.collect()) == [0, 1]
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "ping_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
