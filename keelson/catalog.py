@@ -17,6 +17,7 @@ from keelson.operators import flags as FL
 from keelson.operators import meetings as M
 from keelson.operators import ports as PO
 from keelson.operators import profile as P
+from keelson.operators import reception as RC
 from keelson.operators import reviews as RV
 from keelson.operators import rules as R
 from keelson.operators import segments as S
@@ -227,6 +228,12 @@ def dark_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.dark_gaps(_clean(spark, base_dir))
 
 
+def dark_gap_reception(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each signal gap with the other vessels still heard nearby."""
+    clean = _clean(spark, base_dir)
+    return RC.dark_gap_reception(R.dark_gaps(clean), clean)
+
+
 def speed_inconsistency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule 3: impossible implied speed between consecutive pings."""
     return R.speed_inconsistency(_clean(spark, base_dir)).drop("VesselType")
