@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,8 +77,3 @@ def circle_cells(lat, lon, radius_km, cell_deg: float) -> Column:
             ),
         )
     )
-
-
-def km_to_deg_lat(km: float) -> float:
-    """Latitude span in degrees of a distance along a meridian."""
-    return math.degrees(km / EARTH_RADIUS_KM)
