@@ -11,6 +11,10 @@ the maximal repeats.
 Anchors with equal surroundings count as one, so many exact copies cost little.
 Suffixes are sorted and scanned by groups that share a longer stretch on one
 side, which splits a common phrase with different surroundings.
+
+A phrase with very many anchors, such as a notice in most documents, would make
+a group too large for one task.  For these, Spark counts the hashes of all
+windows around the anchors instead, which gives the same result.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm.shingles import in_slices, mix
-from keelson.session import new_work_dir
+from keelson.session import new_work_dir, stored
 
 GRAM = 32
 _U = np.uint64
@@ -192,7 +196,46 @@ def _scan(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
     yield batch(finish())
 
 
-def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:
+def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Rows (gram, context, before, window) for rows (gram, context, left, right).
+
+    One for each window of ``length`` bytes that holds the anchor: how many of
+    its bytes stand before the anchor, and a hash of that number and the bytes.
+    """
+    for batch in batches:
+        columns = [batch.column(c).to_numpy() for c in ("gram", "context")]
+        lefts = batch.column("left").to_pylist()
+        around = [a + b for a, b in zip(lefts, batch.column("right").to_pylist(), strict=True)]
+        first = 0
+        for texts in in_slices(around):
+            own = slice(first, first := first + len(texts))
+            sizes = np.array([len(t) for t in texts])
+            n = np.maximum(sizes - length + 1, 0)
+            row = np.repeat(np.arange(len(texts)), n)
+            at = np.arange(n.sum()) - (np.cumsum(n) - n)[row]
+            before = np.array([len(left) for left in lefts[own]])[row] - at
+            start = (np.cumsum(sizes) - sizes)[row] + at
+            hashes = _Hasher(np.frombuffer(b"".join(texts), np.uint8)).of(start, start + length)
+            window = mix(hashes + before.astype(_U)).view(np.int64)
+            arrays = [*(c[own][row] for c in columns), before.astype(np.int32), window]
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["gram", "context", "before", "window"])
+
+
+def _reach_by_counts(contexts: DataFrame, length: int) -> DataFrame:
+    """Like ``_scan``, for groups of any size: no task holds more than a batch of a group's rows."""
+    windows = contexts.select("gram", "context", "left", "right").mapInArrow(
+        lambda batches: _windows(batches, length), "gram long, context long, before int, window long"
+    )
+    # Stored, so that the join can split the places of a very common window.
+    shared = stored(windows.groupBy("gram", "window").count().where("count > 1").drop("count"), "shared-windows")
+    return windows.join(shared, ["gram", "window"]).groupBy("gram", "context").agg(
+        F.max("before").alias("before"), (length - F.min("before")).alias("after")
+    )
+
+
+def remove_repeats(
+    docs: DataFrame, id: str = "doc_id", text: str = "text", length: int = 200, most_scanned: int = 10_000
+) -> DataFrame:
     """One row (id, kept, n_bytes, removed) per row of ``docs``: its text without repeated passages.
 
     Every byte goes that lies in a string of ``length`` bytes (64 or more) that
@@ -200,7 +243,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     remains, as bytes, since a cut may split a character; ``removed`` are the
     cut stretches (start, end) of the UTF-8 text.  A null text counts as empty.
     ``id`` is an integer column that identifies a text; equal rows count as
-    copies of each other.
+    copies of each other.  Phrases with more than ``most_scanned`` anchors are
+    settled by counts, not by a scan in one task; the result is the same.
     """
     spark = docs.sparkSession
     # A key that is never null keeps both reads of the texts alike, so that Spark shuffles them once.
@@ -211,24 +255,27 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     anchors = texts.mapInArrow(lambda batches: _anchors(batches, length), "key long, at int, gram long, context long")
     repeated = (
         anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
-        .where("n > 1").select("gram", (F.col("low") != F.col("high")).alias("mixed"))
+        .where("n > 1").select("gram", (F.col("low") != F.col("high")).alias("mixed"), (F.col("n") > most_scanned).alias("common"))
     )
     path = new_work_dir(spark, "repeated-anchors")
     anchors.join(repeated, "gram").write.parquet(path)
     repeated = spark.read.parquet(path)
 
     before, half = length - GRAM, (length - GRAM) // 2
-    contexts = (
-        repeated.where("mixed").groupBy("gram", "context")
-        .agg(F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("one"))
-        .select("gram", "context", "n", "one.*")
-        .join(texts, "key")
-        .select(
-            "gram", "context", "n",
+
+    def one_of_each(anchors: DataFrame) -> DataFrame:
+        return anchors.groupBy("gram", "context").agg(F.min(F.struct("key", "at")).alias("one")).select("gram", "context", "one.*")
+
+    def with_surroundings(anchors: DataFrame) -> DataFrame:
+        return anchors.join(texts, "key").select(
+            "gram", "context",
             F.col("text").substr(F.greatest(F.col("at") - before, F.lit(0)) + 1, F.least("at", F.lit(before))).alias("left"),
             F.col("text").substr(F.col("at") + 1, F.lit(length)).alias("right"),
         )
-    )
+
+    common = stored(one_of_each(repeated.where("mixed AND common")), "common-anchors")
+    by_counts = _reach_by_counts(stored(with_surroundings(common), "common-surroundings"), length)
+    contexts = with_surroundings(one_of_each(repeated.where("mixed AND NOT common")))
     # Two equal passages agree on half of the rest, on one side of the anchor at least.
     right_half = F.when(F.length("right") >= GRAM + half, F.xxhash64(F.lit("right"), F.col("right").substr(F.lit(GRAM + 1), F.lit(half))))
     left_half = F.when(F.length("left") >= half, F.xxhash64(F.lit("left"), F.col("left").substr(F.length("left") - half + 1, F.lit(half))))
@@ -243,7 +290,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", leng
     copies = repeated.where("mixed").groupBy("gram", "context").count().where("count > 1").select(
         "gram", "context", F.lit(before).alias("before"), F.lit(length).alias("after")
     )
-    far = found.union(copies).groupBy("gram", "context").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    far = found.union(by_counts).union(copies).groupBy("gram", "context").agg(F.max("before").alias("before"), F.max("after").alias("after"))
     spans = (
         repeated.where("mixed").join(far, ["gram", "context"]).select("key", "at", "before", "after")
         .union(repeated.where("NOT mixed").select("key", "at", F.lit(before), F.lit(length)))
