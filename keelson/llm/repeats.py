@@ -199,8 +199,9 @@ def _scan(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Rows (gram, context, before, window) for rows (gram, context, left, right).
 
-    One for each window of ``length`` bytes that holds the anchor: how many of
-    its bytes stand before the anchor, and a hash of that number and the bytes.
+    One for each window of ``length`` bytes in which no place hashes lower than
+    the anchor: how many of its bytes stand before the anchor, and a hash of that
+    number and the bytes.  Other windows are counted at their own anchor.
     """
     for batch in batches:
         columns = [batch.column(c).to_numpy() for c in ("gram", "context")]
@@ -211,12 +212,17 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             own = slice(first, first := first + len(texts))
             sizes = np.array([len(t) for t in texts])
             n = np.maximum(sizes - length + 1, 0)
+            if not n.any():
+                continue
             row = np.repeat(np.arange(len(texts)), n)
             at = np.arange(n.sum()) - (np.cumsum(n) - n)[row]
             before = np.array([len(left) for left in lefts[own]])[row] - at
             start = (np.cumsum(sizes) - sizes)[row] + at
-            hashes = _Hasher(np.frombuffer(b"".join(texts), np.uint8)).of(start, start + length)
-            window = mix(hashes + before.astype(_U)).view(np.int64)
+            hashes = _Hasher(np.frombuffer(b"".join(texts), np.uint8))
+            grams = np.maximum(hashes.of(slice(0, sizes.sum() - GRAM + 1), slice(GRAM, None)), _U(1))
+            lowest = _sliding(np.minimum, grams, length - GRAM + 1)[start].view(np.int64) == columns[0][own][row]
+            row, before, start = row[lowest], before[lowest], start[lowest]
+            window = mix(hashes.of(start, start + length) + before.astype(_U)).view(np.int64)
             arrays = [*(c[own][row] for c in columns), before.astype(np.int32), window]
             yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["gram", "context", "before", "window"])
 
@@ -243,8 +249,8 @@ def remove_repeats(
     remains, as bytes, since a cut may split a character; ``removed`` are the
     cut stretches (start, end) of the UTF-8 text.  A null text counts as empty.
     ``id`` is an integer column that identifies a text; equal rows count as
-    copies of each other.  Phrases with more than ``most_scanned`` anchors are
-    settled by counts, not by a scan in one task; the result is the same.
+    copies of each other.  Phrases that stand in more than ``most_scanned`` different
+    surroundings are settled by counts, not by a scan in one task; the result is the same.
     """
     spark = docs.sparkSession
     # A key that is never null keeps both reads of the texts alike, so that Spark shuffles them once.
@@ -255,7 +261,7 @@ def remove_repeats(
     anchors = texts.mapInArrow(lambda batches: _anchors(batches, length), "key long, at int, gram long, context long")
     repeated = (
         anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
-        .where("n > 1").select("gram", (F.col("low") != F.col("high")).alias("mixed"), (F.col("n") > most_scanned).alias("common"))
+        .where("n > 1").select("gram", (F.col("low") != F.col("high")).alias("mixed"), (F.col("n") > most_scanned).alias("many"))
     )
     path = new_work_dir(spark, "repeated-anchors")
     anchors.join(repeated, "gram").write.parquet(path)
@@ -273,9 +279,12 @@ def remove_repeats(
             F.col("text").substr(F.col("at") + 1, F.lit(length)).alias("right"),
         )
 
-    common = stored(one_of_each(repeated.where("mixed AND common")), "common-anchors")
-    by_counts = _reach_by_counts(stored(with_surroundings(common), "common-surroundings"), length)
-    contexts = with_surroundings(one_of_each(repeated.where("mixed AND NOT common")))
+    # Only anchors with different surroundings make a group large; copies don't.
+    many = stored(one_of_each(repeated.where("mixed AND many")), "frequent-anchors")
+    common = stored(many.groupBy("gram").count().where(F.col("count") > most_scanned).select("gram"), "common-phrases")
+    unlike = stored(many.join(common, "gram", "left_semi"), "common-anchors")
+    by_counts = _reach_by_counts(stored(with_surroundings(unlike), "common-surroundings"), length)
+    contexts = with_surroundings(one_of_each(repeated.where("mixed AND NOT many")).union(many.join(common, "gram", "left_anti")))
     # Two equal passages agree on half of the rest, on one side of the anchor at least.
     right_half = F.when(F.length("right") >= GRAM + half, F.xxhash64(F.lit("right"), F.col("right").substr(F.lit(GRAM + 1), F.lit(half))))
     left_half = F.when(F.length("left") >= half, F.xxhash64(F.lit("left"), F.col("left").substr(F.length("left") - half + 1, F.lit(half))))
