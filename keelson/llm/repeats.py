@@ -197,14 +197,14 @@ def _scan(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
 
 
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Rows (gram, context, before, window) for rows (gram, context, left, right).
+    """Rows (context, before, window) for rows (gram, context, left, right).
 
     One for each window of ``length`` bytes in which no place hashes lower than
     the anchor: how many of its bytes stand before the anchor, and a hash of that
     number and the bytes.  Other windows are counted at their own anchor.
     """
     for batch in batches:
-        columns = [batch.column(c).to_numpy() for c in ("gram", "context")]
+        gram, context = (batch.column(c).to_numpy() for c in ("gram", "context"))
         lefts = batch.column("left").to_pylist()
         around = [a + b for a, b in zip(lefts, batch.column("right").to_pylist(), strict=True)]
         first = 0
@@ -220,23 +220,24 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             start = (np.cumsum(sizes) - sizes)[row] + at
             hashes = _Hasher(np.frombuffer(b"".join(texts), np.uint8))
             grams = np.maximum(hashes.of(slice(0, sizes.sum() - GRAM + 1), slice(GRAM, None)), _U(1))
-            lowest = _sliding(np.minimum, grams, length - GRAM + 1)[start].view(np.int64) == columns[0][own][row]
+            lowest = _sliding(np.minimum, grams, length - GRAM + 1)[start].view(np.int64) == gram[own][row]
             row, before, start = row[lowest], before[lowest], start[lowest]
             window = mix(hashes.of(start, start + length) + before.astype(_U)).view(np.int64)
-            arrays = [*(c[own][row] for c in columns), before.astype(np.int32), window]
-            yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["gram", "context", "before", "window"])
+            arrays = [context[own][row], before.astype(np.int32), window]
+            yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["context", "before", "window"])
 
 
 def _reach_by_counts(contexts: DataFrame, length: int) -> DataFrame:
     """Like ``_scan``, for groups of any size: no task holds more than a batch of a group's rows."""
     windows = contexts.select("gram", "context", "left", "right").mapInArrow(
-        lambda batches: _windows(batches, length), "gram long, context long, before int, window long"
+        lambda batches: _windows(batches, length), "context long, before int, window long"
     )
     # Stored, so that the join can split the places of a very common window.
-    shared = stored(windows.groupBy("gram", "window").count().where("count > 1").drop("count"), "shared-windows")
-    return windows.join(shared, ["gram", "window"]).groupBy("gram", "context").agg(
+    shared = stored(windows.groupBy("window").count().where("count > 1").select("window"), "shared-windows")
+    far = windows.join(shared, "window").groupBy("context").agg(
         F.max("before").alias("before"), (length - F.min("before")).alias("after")
     )
+    return contexts.select("gram", "context").join(far, "context").select("gram", "context", "before", "after")
 
 
 def remove_repeats(
