@@ -7,6 +7,8 @@ puts a whole vessel into one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -365,14 +367,20 @@ def traffic_density_grid(clean: DataFrame) -> DataFrame:
 
 
 def approx_distinct_vessels_per_cell(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact pings and HyperLogLog++ distinct vessels per day and cell (mergeable, one pass)."""
+    """Exact pings and estimated distinct vessels per day and cell (mergeable, one pass).
+
+    The estimate comes from HyperLogLog sketches with a relative standard
+    deviation of at most ``rsd``.  A sketch grows with the vessels it has
+    seen, so the many cells with few vessels take little memory.
+    """
+    log2_registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     return clean.groupBy(
         F.to_date("BaseDateTime").alias("ais_date"),
         cell_index(F.col("LAT")).alias("cell_lat"),
         cell_index(F.col("LON")).alias("cell_lon"),
     ).agg(
         F.count(F.lit(1)).alias("n_pings"),
-        F.approx_count_distinct("MMSI", rsd).cast("bigint").alias("n_vessels_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("MMSI", log2_registers)).cast("bigint").alias("n_vessels_approx"),
     )
 
 

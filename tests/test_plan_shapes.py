@@ -42,3 +42,9 @@ def test_track_windows_are_bucketed(spark, sf001):
     assert any("_trk_bucket" in w for w in windows)
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert any("_trk_bucket" in e for e in exchanges)
+
+
+def test_vessels_per_cell_are_estimated_by_sketches_that_grow(spark, sf001):
+    # A fixed-size buffer per cell, as in a plain HashAggregate, would take kilobytes for a single vessel.
+    plan = _plan(R.approx_distinct_vessels_per_cell(T.ais_pings(spark, sf001)))
+    assert re.findall(r"\w*HashAggregate|SortAggregate", plan) == ["ObjectHashAggregate"] * 2
