@@ -131,16 +131,25 @@ def exact_duplicate_total(df: DataFrame) -> Column:
     return F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint")
 
 
+def copies_of_rows(df: DataFrame) -> DataFrame:
+    """Each distinct row of ``df``, null equal to null, with ``_copies``, how often it occurs.
+
+    Rows are dealt out by their content before they are grouped.  Nearly all
+    rows differ, so grouping them where they are read would save no shuffling
+    and hold a task's whole share of the input in memory.
+    """
+    return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
 def duplicate_count(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows minus distinct rows, null equal to null, per table.
 
-    Grouping on every column shuffles each row once; partial aggregation
-    collapses copies map-side, so a heavily repeated row never lands whole
-    on one task.
+    Grouping on every column shuffles each row once; a task keeps one row and
+    a count for all copies of a row.
     """
     parts = []
     for name, df in tables.items():
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        grouped = copies_of_rows(df)
         parts.append(
             grouped.agg(exact_duplicate_total(grouped).alias("n_duplicates")).select(
                 F.lit(name).alias("table_name"), "n_duplicates"

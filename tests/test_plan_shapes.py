@@ -7,6 +7,7 @@ import re
 from keelson.operators import clean as C
 from keelson.operators import flags as FL
 from keelson.operators import ports as PO
+from keelson.operators import profile as P
 from keelson.operators import rules as R
 from keelson.operators import weather as W
 from keelson.sources import tables as T
@@ -44,6 +45,14 @@ def test_track_windows_are_bucketed(spark, sf001):
     assert any("_trk_bucket" in e for e in exchanges)
 
 
+def test_exact_duplicates_are_grouped_after_the_shuffle_alone(spark, sf001):
+    # Grouping nearly unique rows where they are read would hold a task's whole input in memory.
+    pings = T.ais_pings(spark, sf001)
+    for df in [P.duplicate_count({"ais_pings": pings})]:
+        steps = re.findall(r"HashAggregate|Exchange|FileScan", _plan(df))
+        assert steps[-2:] == ["Exchange", "FileScan"]
+
+
 def test_vessels_per_cell_are_estimated_by_sketches_that_grow(spark, sf001):
     # A fixed-size buffer per cell, as in a plain HashAggregate, would take kilobytes for a single vessel.
     plan = _plan(R.approx_distinct_vessels_per_cell(T.ais_pings(spark, sf001)))
