@@ -260,7 +260,7 @@ def ais_profile_report(pings: DataFrame, day: Column | None = None, days: DataFr
     """
     cols = [c for c in AIS_COLUMNS if c in pings.columns]
     own_day = [] if days is None else ["ais_date"]
-    grouped = pings.groupBy(*own_day, *cols).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = copies_of_rows(pings.select(*own_day, *cols))
     cnt = F.col("_copies")
     aggs = [F.sum(cnt).alias("_rows"), F.sum(cnt - 1).alias("_dups")]
     aggs += [F.sum(F.when(p, cnt).otherwise(0)).alias(f"_s{i}") for i, (_, p) in enumerate(sentinel_predicates())]
