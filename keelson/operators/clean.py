@@ -18,6 +18,7 @@ from keelson.functions.sentinels import (
     is_sentinel,
     masked,
 )
+from keelson.operators.profile import copies_of_rows
 from keelson.schemas import AIS_COLUMNS, PING_KEY, PING_REST
 
 
@@ -54,7 +55,7 @@ def valid_pings(pings: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(pings: DataFrame) -> DataFrame:
     """One row per distinct row over all columns, null equal to null."""
-    return pings.select(*AIS_COLUMNS).distinct()
+    return copies_of_rows(pings.select(*AIS_COLUMNS)).drop("_copies")
 
 
 def dedupe_pings(pings: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def test_track_windows_are_bucketed(spark, sf001):
 def test_exact_duplicates_are_grouped_after_the_shuffle_alone(spark, sf001):
     # Grouping nearly unique rows where they are read would hold a task's whole input in memory.
     pings = T.ais_pings(spark, sf001)
-    for df in (P.ais_profile_report(pings), P.duplicate_count({"ais_pings": pings})):
+    for df in (C.drop_exact_duplicates(pings), P.ais_profile_report(pings), P.duplicate_count({"ais_pings": pings})):
         steps = re.findall(r"HashAggregate|Exchange|FileScan", _plan(df))
         assert steps[-2:] == ["Exchange", "FileScan"]
 
