@@ -140,7 +140,9 @@ def archive_day_load(spark: SparkSession, days: DataFrame, load_log: DataFrame,
     if path_exists(spark, landing):
         daily_ais_ingest(spark, read_landing_files(spark, landing), load_log, out_dir)
     loaded = todo.join(complete(), "ais_date", "left_semi")
-    return ais_profile_report(read_pings(spark, f"{out_dir}/pings").join(loaded, "ais_date", "left_semi"), days=loaded)
+    # The few days go to every task: a shuffle by day would put each day's pings into one.
+    pings = read_pings(spark, f"{out_dir}/pings").join(F.broadcast(loaded), "ais_date", "left_semi")
+    return ais_profile_report(pings, days=loaded)
 
 
 def read_pings(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from keelson.operators import ports as PO
 from keelson.operators import profile as P
 from keelson.operators import rules as R
 from keelson.operators import weather as W
+from keelson.sources import landing as L
 from keelson.sources import tables as T
 
 PYTHON_OPERATORS = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -57,3 +58,15 @@ def test_vessels_per_cell_are_estimated_by_sketches_that_grow(spark, sf001):
     # A fixed-size buffer per cell, as in a plain HashAggregate, would take kilobytes for a single vessel.
     plan = _plan(R.approx_distinct_vessels_per_cell(T.ais_pings(spark, sf001)))
     assert re.findall(r"\w*HashAggregate|SortAggregate", plan) == ["ObjectHashAggregate"] * 2
+
+
+def test_landing_lines_are_not_gathered_by_file(spark, sf001):
+    # Even where Spark would not send a table to all tasks by itself, a large file must not become one task.
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = _plan(L.parse_ais_csv_lines(T.ais_csv_lines(spark, sf001)))
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
