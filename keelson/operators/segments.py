@@ -26,7 +26,7 @@ from keelson.operators.components import connected_components
 from keelson.operators.rules import GAP_S, MAX_KN, MIN_JUMP_KM
 from keelson.operators.tracks import DEFAULT_BUCKET_S, step_s, with_neighbours, with_run_start
 from keelson.schemas import PING_KEY
-from keelson.session import materialize
+from keelson.session import stored
 
 # Pings are compared in groups of this length and this height, plus the reach of a link.
 GROUP_S = 6 * 3600
@@ -39,30 +39,30 @@ def _possible(km, seconds, max_kn: float):
     return (km <= MIN_JUMP_KM) | (km / KM_PER_NAUTICAL_MILE <= max_kn * seconds / 3600.0)
 
 
-def _continued(group: pa.Table, gap_s: int, max_kn: float) -> pa.Table:
-    """Pairs of runs (a, b) among the pings (s, LAT, LON, run) of one group that a link connects, as few as needed."""
+def _joined(group: pa.Table, gap_s: int, max_kn: float) -> pa.Table:
+    """The runs that links connect among the pings (s, LAT, LON, run) of one group, each with one run that stands for all it is connected to."""
     order = np.argsort(group.column("s").to_numpy(), kind="stable")
     s, lat, lon = (group.column(c).to_numpy()[order] for c in ("s", "LAT", "LON"))
     phi, lam = np.radians(lat), np.radians(lon)
     runs = group.column("run").combine_chunks().dictionary_encode()
     part = runs.indices.to_numpy()[order].astype(np.int64)  # the runs connected so far share a number
-    own, first, a, b = part.copy(), np.searchsorted(s, s - gap_s), [], []
+    own, first = part.copy(), np.searchsorted(s, s - gap_s)
     for i in range(1, len(s)):
         before = slice(first[i], i)
         half = np.sin((phi[before] - phi[i]) / 2) ** 2 + np.cos(phi[before]) * math.cos(phi[i]) * np.sin((lam[before] - lam[i]) / 2) ** 2
         km = 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(half, 1.0)))
-        near = np.flatnonzero(_possible(km, s[i] - s[before], max_kn) & (part[before] != part[i]))
-        if len(near):
-            parts, at = np.unique(part[before][near], return_index=True)
-            a += [own[i]] * len(parts)
-            b += own[before][near[at]].tolist()
-            part[np.isin(part, parts)] = part[i]
+        near = _possible(km, s[i] - s[before], max_kn) & (part[before] != part[i])
+        if near.any():
+            part[np.isin(part, part[before][near])] = part[i]
+    run, at = np.unique(own, return_index=True)
+    part = part[at]
+    shared = np.isin(part, part[part != run])
     take = runs.dictionary.take
-    return pa.table({"a": take(pa.array(a, pa.int64())), "b": take(pa.array(b, pa.int64()))})
+    return pa.table({"name": take(pa.array(run[shared])), "part": take(pa.array(part[shared]))})
 
 
-def _run_links(pings: DataFrame, gap_s: int, max_kn: float) -> DataFrame:
-    """Links (a, b) between the runs of ``pings`` (MMSI, BaseDateTime, LAT, LON, run, jump)."""
+def _run_parts(pings: DataFrame, gap_s: int, max_kn: float) -> DataFrame:
+    """The linked runs of ``pings`` (MMSI, BaseDateTime, LAT, LON, run, jump), each with its part (name, part) in every group."""
     hour = time_bucket("BaseDateTime", gap_s)
     # A link over other pings spans an impossible step, so both its ends lie within its reach of one.
     near_jumps = pings.where("jump").select("MMSI", F.explode(F.sequence(hour - 1, hour + 1)).alias("hour")).distinct()
@@ -79,10 +79,23 @@ def _run_links(pings: DataFrame, gap_s: int, max_kn: float) -> DataFrame:
         .select("*", places(F.col("s"), max(GROUP_S, gap_s), gap_s).alias("time"))
         .select("*", places(F.col("LAT"), max(BAND_DEG, reach), reach).alias("band"))
         .groupBy("MMSI", "time", "band")
-        .applyInArrow(lambda group: _continued(group, gap_s, max_kn), "a string, b string")
+        .applyInArrow(lambda group: _joined(group, gap_s, max_kn), "name string, part string")
     )
 
 
+def _linked_runs(pings: DataFrame, gap_s: int, max_kn: float) -> DataFrame:
+    """Each linked run of ``pings`` with the component of runs it belongs to (name, component).
+
+    Parts of different groups belong together where they share a run.  There are
+    far fewer parts than runs, so only parts are connected round by round.
+    """
+    parts = stored(_run_parts(pings, gap_s, max_kn), "run-parts")
+    hubs = stored(parts.groupBy("name").agg(F.min("part").alias("hub")), "run-hubs")
+    components = connected_components(parts.join(hubs, "name").select("part", "hub"), "part", "hub")
+    return hubs.join(components.withColumnRenamed("node", "hub"), "hub", "left").select(
+        "name", F.coalesce("component", "hub").alias("component"))
+
+
 def run_name() -> Column:
     """A run named by its vessel id and first ping."""
     return F.concat_ws(" ", "MMSI", epoch_seconds("run.BaseDateTime"), "run.LAT", "run.LON")
@@ -112,15 +125,14 @@ def track_segments(
     pairs = with_neighbours(clean.select(*PING_KEY, *keep), [], bucket_s=bucket_s)
     km = haversine_km("prev.LAT", "prev.LON", "LAT", "LON")
     close = F.col("prev").isNotNull() & (step_s() <= gap_s)
-    stepped = materialize(pairs.select(
-        *PING_KEY, *keep, (close & _possible(km, step_s(), max_kn)).alias("follows"), close.alias("close")))
-    pings = materialize(
+    stepped = stored(pairs.select(
+        *PING_KEY, *keep, (close & _possible(km, step_s(), max_kn)).alias("follows"), close.alias("close")), "track-steps")
+    pings = stored(
         with_run_start(stepped, ~F.col("follows"), bucket_s=bucket_s, name="run")
-        .select(*PING_KEY, *keep, "run", (F.col("close") & ~F.col("follows")).alias("jump"))
-    )
-    parts = connected_components(_run_links(pings, gap_s, max_kn)).withColumnRenamed("node", "name")
+        .select(*PING_KEY, *keep, "run", (F.col("close") & ~F.col("follows")).alias("jump")), "track-runs")
+    parts = _linked_runs(pings, gap_s, max_kn)
     runs = pings.groupBy("MMSI", "run").agg(F.count("*").alias("n")).withColumn("name", run_name())
-    runs = materialize(runs.join(parts, "name", "left").withColumn("segment", F.coalesce("component", "name")))
+    runs = stored(runs.join(parts, "name", "left").withColumn("segment", F.coalesce("component", "name")), "runs")
     segments = runs.groupBy("MMSI", "segment").agg(F.min("run").alias("first"), F.sum("n").alias("n_pings"))
     numbers = runs.select("MMSI", "run", "segment").join(_numbered(segments), ["MMSI", "segment"])
     return pings.join(numbers, ["MMSI", "run"]).select(*PING_KEY, *keep, "segment_no", "n_pings")

@@ -37,7 +37,7 @@ def with_neighbours(
     df: DataFrame,
     payload: list[str],
     *,
-    key: str = "MMSI",
+    key: str | list[str] = "MMSI",
     bucket_s: int = DEFAULT_BUCKET_S,
     prev_name: str = "prev",
     next_name: str = "next",
@@ -50,25 +50,30 @@ def with_neighbours(
     on (vessel, bucket); each bucket's first and last ping come from a
     map-side partial aggregate of the input, so only one small row per
     (vessel, bucket) and task crosses the network for the edge table.
+    ``key`` names the column, or the columns, that tell tracks apart.
     """
+    keys = [key] if isinstance(key, str) else key
     fields = TRACK_ORDER + [c for c in payload if c not in TRACK_ORDER]
-    base = _bucketed(df, bucket_s).withColumn("_trk_rec", F.struct(*[F.col(c) for c in fields]))
-    edges = base.groupBy(key, _BKT).agg(
-        F.min("_trk_rec").alias("_trk_first"), F.max("_trk_rec").alias("_trk_last"))
-    wb = Window.partitionBy(key).orderBy(_BKT)
+    base, record = _bucketed(df, bucket_s), F.struct(*fields)
+    edges = base.groupBy(*keys, _BKT).agg(F.min(record).alias("_trk_first"), F.max(record).alias("_trk_last"))
+    wb = Window.partitionBy(*keys).orderBy(_BKT)
     edges = edges.select(
-        key,
+        *keys,
         _BKT,
         F.lag("_trk_last").over(wb).alias("_trk_prev_edge"),
         F.lead("_trk_first").over(wb).alias("_trk_next_edge"),
     )
-    w = Window.partitionBy(key, _BKT).orderBy(*TRACK_ORDER)
-    d = base.withColumn("_trk_prev_in", F.lag("_trk_rec").over(w)).withColumn(
-        "_trk_next_in", F.lead("_trk_rec").over(w))
-    out = d.join(edges, [key, _BKT], "left")
-    return out.withColumn(prev_name, F.coalesce("_trk_prev_in", "_trk_prev_edge")).withColumn(
-        next_name, F.coalesce("_trk_next_in", "_trk_next_edge")
-    ).drop("_trk_rec", "_trk_prev_in", "_trk_next_in", "_trk_prev_edge", "_trk_next_edge", _BKT)
+    w = Window.partitionBy(*keys, _BKT).orderBy(*TRACK_ORDER)
+    # Field by field: a struct made before the window would be shuffled besides the columns it repeats.
+    inside = {f"_trk_{side}_{c}": move(c).over(w) for side, move in (("prev", F.lag), ("next", F.lead)) for c in fields}
+    out = base.withColumns(inside).join(edges, [*keys, _BKT], "left")
+
+    def neighbour(side: str) -> Column:
+        within = F.struct(*[F.col(f"_trk_{side}_{c}").alias(c) for c in fields])
+        return F.when(F.col(f"_trk_{side}_{TRACK_ORDER[0]}").isNotNull(), within).otherwise(F.col(f"_trk_{side}_edge"))
+
+    return out.withColumns({prev_name: neighbour("prev"), next_name: neighbour("next")}).drop(
+        *inside, "_trk_prev_edge", "_trk_next_edge", _BKT)
 
 
 def with_run_start(

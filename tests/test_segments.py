@@ -11,6 +11,7 @@ import pytest
 from keelson import catalog
 from keelson.functions.geo import EARTH_RADIUS_KM
 from keelson.operators.clean import clean_pings
+from keelson.operators import segments
 from keelson.operators.ports import prepare_ports
 from keelson.operators.rules import port_calls
 from keelson.operators.segments import playback_frames, track_segments
@@ -140,3 +141,18 @@ def test_voyages_with_short_calls_and_silences(spark):
     stops = [(0, 0.0, 0.1), (600, 0.0, 0.1), (4000, 0.3, 5.0), (9000, 1.0, 0.1), (9600, 1.3, 9.0), (13000, 1.0, 0.1), (16000, 1.5, 9.0), (19000, 2.0, 9.0), (26000, 0.0, 0.2)]
     rows = [ping(t=t, lat=0.0, lon=lon, sog=sog) for t, lon, sog in stops]
     assert check_voyages(clean_pings(pings_df(spark, rows)), ports) == 2
+
+
+def test_runs_that_alternate_are_connected_by_few_links(spark, monkeypatch):
+    """Two ships under one id report in turn: each ping is a run of its own, but there are two tracks only."""
+    n_links, connect = [], segments.connected_components
+
+    def counted(links, a="a", b="b"):
+        n_links.append(links.where(f"{a} <> {b}").distinct().count())
+        return connect(links, a, b)
+
+    monkeypatch.setattr(segments, "connected_components", counted)
+    rows = [ping(t=60 * i, lat=10.0 + 30 * (i % 2)) for i in range(600)]
+    found = track_segments(clean_pings(pings_df(spark, rows))).groupBy("segment_no", "n_pings").count().collect()
+    assert sorted(map(tuple, found)) == [(1, 300, 300), (2, 300, 300)]
+    assert n_links[0] < 20
