@@ -20,7 +20,7 @@ from keelson.operators.rules import (
     port_tracks,
     speed_inconsistency,
 )
-from keelson.session import materialize
+from keelson.session import stored
 from keelson.operators.weather import VISIBILITY, WIND, rate_by_weather
 from keelson.schemas import ANOMALY_TYPES, FLAG_COLUMNS
 
@@ -45,8 +45,11 @@ def rule_flags(
     types = ANOMALY_TYPES if types is None else types
     tracks = None
     if len(set(types) - {"identity_inconsistency"}) > 1:
-        # These rules read the same located track neighbours: computed and checkpointed once.
-        tracks = materialize(port_tracks(clean, prepared_ports))
+        # These rules read the same located track neighbours: computed and stored once.
+        tracks = port_tracks(clean, prepared_ports)
+        # Of the next ping they read the time and the port alone.
+        following = F.when(F.col("next").isNotNull(), F.struct("next.BaseDateTime", "next.port_number"))
+        tracks = stored(tracks.withColumn("next", following), "port-tracks")
     parts = []
     if "dark_gap" in types:
         gaps = rate_by_weather(dark_gaps(clean, pairs=tracks), hourly_weather)

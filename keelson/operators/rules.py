@@ -17,7 +17,7 @@ from keelson.functions.sentinels import IMO_PLACEHOLDER
 from keelson.functions.timekeys import seconds_between
 from keelson.operators.ports import FLAT_RADIUS_KM, nearest_port
 from keelson.operators.tracks import DEFAULT_BUCKET_S, step_s, step_to_next_s, with_neighbours, with_run_start
-from keelson.session import materialize
+from keelson.session import stored
 
 # Rule defaults.  None is tuned on real traffic; all stay parameters.
 GAP_S = 3600            # a silence longer than this is a gap
@@ -186,12 +186,13 @@ def _loiter_runs(
     pings: DataFrame, slow: Column, min_s: int, gap_s: int, bucket_s: int
 ) -> DataFrame:
     pings = pings.where(F.col("SOG").isNotNull()).select("MMSI", "BaseDateTime", "LAT", "LON", "VesselType", slow.alias("slow"))
-    # Checkpointed: the run scan reads the neighbours twice (window and per-bucket carry).
-    t = materialize(with_neighbours(pings, ["slow"], bucket_s=bucket_s))
+    t = with_neighbours(pings, ["slow"], bucket_s=bucket_s)
     starts = F.col("slow") & (
         F.col("prev").isNull() | ~F.col("prev.slow") | (step_s() > F.lit(gap_s))
     )
-    t = with_run_start(t.drop("next"), starts, bucket_s=bucket_s).where(F.col("slow"))
+    # Stored, since the run scan reads it twice (window and per-bucket carry).  A run holds slow pings only.
+    t = stored(t.where("slow").select("MMSI", "BaseDateTime", "LAT", "LON", "VesselType", starts.alias("starts")), "slow-pings")
+    t = with_run_start(t, F.col("starts"), bucket_s=bucket_s)
     runs = t.groupBy("MMSI", "run_start").agg(
         F.min(F.struct("BaseDateTime", "LAT", "LON", "VesselType")).alias("first"),
         F.max("BaseDateTime").alias("end_ts"),
@@ -252,7 +253,8 @@ def port_visits(
     whether a ping lies just before and just after it within ``gap_s``.
     ``tracks`` may pass precomputed ``port_tracks`` of the same radius.
     """
-    t = port_tracks(clean, prepared_ports, radius_km, bucket_s) if tracks is None else tracks
+    # Stored, since the run scan reads it twice (window and per-bucket carry).
+    t = stored(port_tracks(clean, prepared_ports, radius_km, bucket_s), "port-tracks") if tracks is None else tracks
     in_port = F.col("port_number").isNotNull()
     same_as_prev = F.col("prev").isNotNull() & (F.col("prev.port_number") == F.col("port_number")) & (
         step_s() <= F.lit(gap_s))
@@ -262,9 +264,10 @@ def port_visits(
     ends = in_port & ~F.coalesce(same_as_next, F.lit(False))
     before_ok = F.col("prev").isNotNull() & (step_s() <= F.lit(gap_s))
     after_ok = F.col("next").isNotNull() & (step_to_next_s() <= F.lit(gap_s))
-    t = materialize(t.withColumn("_start", starts).withColumn("_end", ends).withColumn(
-        "_before", F.when(starts, before_ok)).withColumn("_after", F.when(ends, after_ok)))
-    t = with_run_start(t.drop("prev", "next"), F.col("_start"), bucket_s=bucket_s).where(in_port)
+    t = t.where(in_port).select(
+        "MMSI", "BaseDateTime", "LAT", "LON", "SOG", "VesselType", "port_number", "port_name", starts.alias("_start"),
+        F.when(starts, before_ok).alias("_before"), F.when(ends, after_ok).alias("_after"))
+    t = with_run_start(t, F.col("_start"), bucket_s=bucket_s)
     visits = t.groupBy("MMSI", "run_start").agg(
         F.min(F.struct("BaseDateTime", "LAT", "LON", "VesselType")).alias("first"),
         F.max(F.struct("BaseDateTime", "LAT", "LON")).alias("last"),

@@ -10,7 +10,7 @@ from keelson.functions.timekeys import seconds_between
 from keelson.operators.rules import GAP_S, SLOW_KN, port_tracks, port_visits
 from keelson.operators.tracks import DEFAULT_BUCKET_S, step_to_next_s, with_neighbours, with_run_start
 from keelson.schemas import TRACK_ORDER
-from keelson.session import materialize
+from keelson.session import stored
 
 
 def port_voyages(
@@ -26,10 +26,10 @@ def port_voyages(
     Each step belongs to the cut before it, so steps are summed per cut, and no
     track is gathered.
     """
-    tracks = materialize(port_tracks(clean, prepared_ports, bucket_s=bucket_s))
+    tracks = stored(port_tracks(clean, prepared_ports, bucket_s=bucket_s), "port-tracks")
     visits = port_visits(clean, prepared_ports, gap_s, bucket_s=bucket_s, tracks=tracks)
-    calls = materialize(visits.where(F.col("min_sog") <= slow_kn).select(
-        "MMSI", F.col("first_ts").alias("BaseDateTime"), "LAT", "LON", "last", "port_number", "port_name"))
+    calls = stored(visits.where(F.col("min_sog") <= slow_kn).select(
+        "MMSI", F.col("first_ts").alias("BaseDateTime"), "LAT", "LON", "last", "port_number", "port_name"), "port-calls")
     successive = with_neighbours(calls, ["last", "port_number", "port_name"], bucket_s=24 * bucket_s)
     voyages = successive.where(F.col("prev.port_number") != F.col("port_number"))
 
@@ -37,7 +37,7 @@ def port_voyages(
     cuts = calls.select("MMSI", cuts.alias("cut")).select("MMSI", "cut.*", F.lit(True).alias("is_cut"))
     steps = tracks.select(
         "MMSI", *TRACK_ORDER, haversine_km("LAT", "LON", "next.LAT", "next.LON").alias("km"), step_to_next_s().alias("s"))
-    cut_steps = materialize(steps.join(cuts, ["MMSI", *TRACK_ORDER], "left"))
+    cut_steps = stored(steps.join(cuts, ["MMSI", *TRACK_ORDER], "left"), "track-steps")
     passages = (
         with_run_start(cut_steps, F.col("is_cut"), bucket_s=bucket_s, name="cut")
         .where(F.col("cut").isNotNull()).groupBy("MMSI", "cut")

@@ -92,3 +92,17 @@ def test_rendezvous_groups_components(spark):
     got = {r["MMSI"]: (r["group_id"], r["group_size"], r["n_meetings"]) for r in rendezvous_groups(pairs).collect()}
     assert got == {1: (1, 3, 2), 2: (1, 3, 2), 3: (1, 3, 2), 10: (10, 2, 1), 11: (10, 2, 1)}
     assert F is not None
+
+
+def test_only_pings_of_runs_are_stored_for_the_run_scan(spark, monkeypatch):
+    sizes, stored = {}, R.stored
+
+    def counted(df, label):
+        sizes[label] = df.count()
+        return stored(df, label)
+
+    monkeypatch.setattr(R, "stored", counted)
+    rows = [ping(t=600 * i, lat=10.0 + i / 1000, sog=0.1 if i < 8 else 9.0) for i in range(40)]
+    runs = R.loitering(clean_pings(pings_df(spark, rows)), PO.prepare_ports(ports_df(spark, [port(1, "FAR", 50.0, 50.0)]))).collect()
+    assert [(r["n_pings"], r["duration_s"]) for r in runs] == [(8, 4200)]
+    assert sizes == {"slow-pings": 8}
