@@ -144,8 +144,8 @@ def playback_frames(segments: DataFrame, frame_s: int = FRAME_S, bucket_s: int =
     ``segments`` is :func:`track_segments` with ``VesselName``.  Between two
     pings, a vessel moves evenly, the shorter way round in longitude.
     """
-    track = segments.withColumn("track", F.struct("MMSI", "segment_no"))
-    t = with_neighbours(track, [], key="track", bucket_s=bucket_s)
+    # Stored, since the neighbours are found in two passes over the pings.
+    t = with_neighbours(stored(segments.drop("n_pings"), "segments"), [], key=["MMSI", "segment_no"], bucket_s=bucket_s)
     s, until = epoch_seconds("BaseDateTime"), epoch_seconds("next.BaseDateTime")
     first = F.ceil(s / frame_s) * frame_s
     last = F.coalesce(until - 1, s)  # a frame at the next ping's time is that ping's

@@ -156,3 +156,16 @@ def test_runs_that_alternate_are_connected_by_few_links(spark, monkeypatch):
     found = track_segments(clean_pings(pings_df(spark, rows))).groupBy("segment_no", "n_pings").count().collect()
     assert sorted(map(tuple, found)) == [(1, 300, 300), (2, 300, 300)]
     assert n_links[0] < 20
+
+
+def test_playback_computes_the_segments_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    found = track_segments(clean_pings(pings_df(spark, [ping(t=300 * i) for i in range(20)])), keep=["VesselName"])
+    assert playback_frames(found.mapInArrow(counted, found.schema)).count() == 10
+    assert rows_read.value == 20
