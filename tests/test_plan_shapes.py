@@ -70,3 +70,7 @@ def test_landing_lines_are_not_gathered_by_file(spark, sf001):
     finally:
         spark.conf.set(setting, before)
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_lines_without_quotes_are_split_at_commas(spark, sf001):
+    assert "split(_text" in _plan(L.parse_lines(T.ais_csv_lines(spark, sf001)))
