@@ -49,7 +49,12 @@ def rule_flags(
         tracks = port_tracks(clean, prepared_ports)
         # Of the next ping they read the time and the port alone.
         following = F.when(F.col("next").isNotNull(), F.struct("next.BaseDateTime", "next.port_number"))
-        tracks = stored(tracks.withColumn("next", following), "port-tracks")
+        tracks = tracks.withColumn("next", following)
+        if not {"dark_gap", "speed_inconsistency"} & set(types):
+            # Only these two read where the previous ping was.
+            before = F.when(F.col("prev").isNotNull(), F.struct("prev.BaseDateTime", "prev.port_number"))
+            tracks = tracks.withColumn("prev", before)
+        tracks = stored(tracks, "port-tracks")
     parts = []
     if "dark_gap" in types:
         gaps = rate_by_weather(dark_gaps(clean, pairs=tracks), hourly_weather)

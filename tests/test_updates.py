@@ -9,14 +9,14 @@ import urllib.parse
 from pyspark.sql import functions as F
 
 from keelson.operators.clean import clean_pings
-from keelson.operators.flags import flagged_events
+from keelson.operators.flags import flagged_events, rule_flags
 from keelson.operators.ports import prepare_ports
 from keelson.operators.weather import VISIBILITY, WIND, pending_weather_requests, weather_response_load
 from keelson.plans.port_edition import FLAG_KEY, port_edition_update, start_port_flags
 from keelson.plans.storage import read_version
 from keelson.plans.weather_backfill import weather_backfill
 from keelson.sources import tables as T
-from tests.rows import ping, pings_df
+from tests.rows import ping, pings_df, port, ports_df
 
 HOSTS = {WIND: "http://wind.invalid", VISIBILITY: "http://visibility.invalid"}
 
@@ -75,3 +75,13 @@ def test_new_port_edition_changes_the_flags(spark, sf0001):
     full = flagged_events(clean, prepare_ports(new_ports), hourly)
     assert stored.exceptAll(full).count() == full.exceptAll(stored).count() == 0
     assert read_version(spark, f"{out}/prepared_ports").where(F.col("port_number") % 3 == 0).isEmpty()
+
+
+def test_port_rules_store_no_previous_positions(spark):
+    # Made-up pings of one vessel that passes a made-up port.
+    clean = clean_pings(pings_df(spark, [ping(t=600 * i, lon=19.9 + 0.02 * i) for i in range(11)]))
+    ports = prepare_ports(ports_df(spark, [port(1, "TEST PORT", 10.0, 20.0)]))
+    flags = rule_flags(clean, ports, None, ["loitering", "port_pass"])
+    assert [(r["anomaly_type"], r["LAT"]) for r in flags.collect()] == [("port_pass", 10.0)]
+    tracks = [path for path in flags.inputFiles() if "port-tracks" in path]
+    assert spark.read.parquet(*tracks).schema["prev"].dataType.names == ["BaseDateTime", "port_number"]
