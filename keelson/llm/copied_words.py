@@ -7,8 +7,9 @@ such a window at the same distance from their start.  Short windows that occur
 once are dropped.  The others are extended: the whole windows around them are
 hashed and counted, and those that occur more than once are removed.
 
-Counting is an aggregation, so a passage that stands in a third of all documents
-is never gathered anywhere.  Equal texts are searched once.
+Windows are shuffled once and counted where they are sorted.  Spark keeps on disk
+what exceeds its memory, so a passage may stand in a third of all documents.
+Equal texts are searched once.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.shingles import in_slices, mix, shingle_hashes, word_hashes
@@ -96,8 +97,8 @@ def _windows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
 
 
 def _repeated(rows: DataFrame, *key: str) -> DataFrame:
-    """The rows whose key occurs more than once."""
-    return rows.join(rows.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").select(*key), [*key], "left_semi")
+    """The rows whose key occurs more than once, found in one shuffle of the rows."""
+    return rows.withColumn("n", F.count("*").over(Window.partitionBy(*key))).where("n > 1").drop("n")
 
 
 def _key(id: str, text: str) -> list[Column]:

@@ -10,11 +10,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from keelson.llm import copied_words
 from keelson.llm.copied_words import difference_cover, remove_copied_passages
 from keelson.llm.queries import copied_passages_removed, documents_for_questions
 from keelson.llm.ranked_search import rank_documents
 from keelson.llm.spelling import MIN_LENGTH, decompose, near_words, spelling_variants, word_counts
-from tests.llm.test_operators import WORDS, table, words
+from tests.llm.test_operators import WORDS, plans_stored_by, table, words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -62,6 +63,14 @@ def test_copied_passages_of_odd_rows(spark, texts):
     assert remove_copied_passages(docs.limit(0)).count() == 0
 
 
+def test_copied_windows_are_hashed_and_shuffled_once(spark, texts, monkeypatch):
+    plans = plans_stored_by(copied_words, monkeypatch)
+    remove_copied_passages(table(spark, texts))
+    # One step hashes the anchors, the other merges their places.
+    assert plans["copied-anchors"].count("ArrowEvalPython") == 2
+    assert plans["copied-passages"].count("MapInArrow") == 1
+
+
 @pytest.mark.parametrize("period", [1, 2, 7, 13, 21])
 def test_cover_holds_every_distance(period):
     places = difference_cover(period)
