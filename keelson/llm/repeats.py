@@ -24,11 +24,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson.llm.shingles import in_slices, mix
-from keelson.session import new_work_dir, stored
+from keelson.session import stored
 
 GRAM = 32
 _U = np.uint64
@@ -253,44 +253,38 @@ def remove_repeats(
     copies of each other.  Phrases that stand in more than ``most_scanned`` different
     surroundings are settled by counts, not by a scan in one task; the result is the same.
     """
-    spark = docs.sparkSession
-    # A key that is never null keeps both reads of the texts alike, so that Spark shuffles them once.
+    # Stands for a null id, so that its rows are joined too.
     nobody = F.lit(-(2**63))
     texts = docs.select(
         F.coalesce(F.col(id).cast("long"), nobody).alias("key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
     )
     anchors = texts.mapInArrow(lambda batches: _anchors(batches, length), "key long, at int, gram long, context long")
-    repeated = (
-        anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
-        .where("n > 1").select("gram", (F.col("low") != F.col("high")).alias("mixed"), (F.col("n") > most_scanned).alias("many"))
+    same = Window.partitionBy("gram")
+    repeated = stored(
+        anchors.select("*", *(of("context").over(same).alias(name) for of, name in ((F.count, "n"), (F.min, "low"), (F.max, "high"))))
+        .where("n > 1").select("key", "at", "gram", "context", F.expr("low != high").alias("mixed")),
+        "repeated-anchors",
     )
-    path = new_work_dir(spark, "repeated-anchors")
-    anchors.join(repeated, "gram").write.parquet(path)
-    repeated = spark.read.parquet(path)
-
     before, half = length - GRAM, (length - GRAM) // 2
 
-    def one_of_each(anchors: DataFrame) -> DataFrame:
-        return anchors.groupBy("gram", "context").agg(F.min(F.struct("key", "at")).alias("one")).select("gram", "context", "one.*")
-
-    def with_surroundings(anchors: DataFrame) -> DataFrame:
-        return anchors.join(texts, "key").select(
+    # Only anchors with different surroundings make a group large; copies don't.
+    one_of_each = repeated.where("mixed").groupBy("gram", "context").agg(F.min(F.struct("key", "at")).alias("one"))
+    # Stored, as are the spans below, so that the shuffled texts leave the disk before the next step fills it.
+    contexts = stored(
+        one_of_each.select("gram", "context", "one.*").join(texts, "key").select(
             "gram", "context",
             F.col("text").substr(F.greatest(F.col("at") - before, F.lit(0)) + 1, F.least("at", F.lit(before))).alias("left"),
             F.col("text").substr(F.col("at") + 1, F.lit(length)).alias("right"),
-        )
-
-    # Only anchors with different surroundings make a group large; copies don't.
-    many = stored(one_of_each(repeated.where("mixed AND many")), "frequent-anchors")
-    common = stored(many.groupBy("gram").count().where(F.col("count") > most_scanned).select("gram"), "common-phrases")
-    unlike = stored(many.join(common, "gram", "left_semi"), "common-anchors")
-    by_counts = _reach_by_counts(stored(with_surroundings(unlike), "common-surroundings"), length)
-    contexts = with_surroundings(one_of_each(repeated.where("mixed AND NOT many")).union(many.join(common, "gram", "left_anti")))
+        ),
+        "surroundings",
+    )
+    common = stored(contexts.groupBy("gram").count().where(F.col("count") > most_scanned).select("gram"), "common-phrases")
+    by_counts = _reach_by_counts(stored(contexts.join(common, "gram", "left_semi"), "common-surroundings"), length)
     # Two equal passages agree on half of the rest, on one side of the anchor at least.
     right_half = F.when(F.length("right") >= GRAM + half, F.xxhash64(F.lit("right"), F.col("right").substr(F.lit(GRAM + 1), F.lit(half))))
     left_half = F.when(F.length("left") >= half, F.xxhash64(F.lit("left"), F.col("left").substr(F.length("left") - half + 1, F.lit(half))))
     found = (
-        contexts.select("*", F.explode(F.array_compact(F.array(right_half, left_half))).alias("side"))
+        contexts.join(common, "gram", "left_anti").select("*", F.explode(F.array_compact(F.array(right_half, left_half))).alias("side"))
         .repartition("gram", "side")
         .sortWithinPartitions("gram", "side", "right")
         .select("side", "gram", "context", "left", "right")
@@ -301,11 +295,12 @@ def remove_repeats(
         "gram", "context", F.lit(before).alias("before"), F.lit(length).alias("after")
     )
     far = found.union(by_counts).union(copies).groupBy("gram", "context").agg(F.max("before").alias("before"), F.max("after").alias("after"))
-    spans = (
+    spans = stored(
         repeated.where("mixed").join(far, ["gram", "context"]).select("key", "at", "before", "after")
         .union(repeated.where("NOT mixed").select("key", "at", F.lit(before), F.lit(length)))
         .groupBy("key")
-        .agg(F.collect_set(F.struct((F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))).alias("spans"))
+        .agg(F.collect_set(F.struct((F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))).alias("spans")),
+        "repeated-spans",
     )
     without = F.pandas_udf(cut, "kept: binary, n_bytes: bigint, removed: array<struct<start: int, end: int>>")
     return (
